@@ -8,7 +8,7 @@ document bodies never cross a shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almanac.functions import json as J
@@ -224,17 +224,37 @@ def population_revision_history(api_snapshots: DataFrame, dataset: str = NATIONA
 
 
 def snapshot_responses(api_snapshots: DataFrame) -> DataFrame:
-    """Stored bodies read back as API responses: the payload (``data`` of an
-    envelope, else the whole body) of every distinct parsable snapshot.
+    """Stored bodies read back as API responses: every distinct parsable snapshot
+    with the payload it holds (``data`` of an envelope, else the whole body).
 
-    Columns: snapshot_id, dataset, fetched_at, payload (JSON text), record_count.
+    Columns: snapshot_id, dataset, fetched_at, body, source, record_count (length
+    of the payload's ``data`` array, 0 when absent or not an array).
     """
     docs = _documents(api_snapshots).where(F.col("doc").isNotNull())
     doc = F.col("doc")
     has_meta = J.is_object_text("body", doc) & J.get(doc, "$.metadata", "variant").isNotNull()
     payload_doc = F.when(has_meta, J.get(doc, "$.data", "variant")).otherwise(doc)
-    payload_text = F.when(has_meta, F.get_json_object("body", "$.data")).otherwise(F.col("body"))
     count = F.coalesce(F.size(J.get(payload_doc, "$.data", "array<variant>")), F.lit(0)).cast("long")
     return docs.select(
-        "snapshot_id", "dataset", "fetched_at", payload_text.alias("payload"), count.alias("record_count")
+        "snapshot_id", "dataset", "fetched_at", "body",
+        F.when(has_meta, J.get(doc, "$.metadata.source")).alias("source"),
+        count.alias("record_count"),
     ).dropDuplicates(["snapshot_id"])
+
+
+def snapshot_write_plan(api_snapshots: DataFrame) -> DataFrame:
+    """Key, record count and latest flag of every response to store.
+
+    Columns: snapshot_id, dataset, fetched_at, body, source, record_count,
+    object_key, latest_key, is_latest (newest fetch of its dataset, ties: larger id).
+    """
+    responses = snapshot_responses(api_snapshots)
+    newest = newest_per_dataset(responses.select("dataset", "snapshot_id", "fetched_at")).select(
+        "snapshot_id", F.lit(True).alias("is_latest")
+    )
+    return responses.join(newest, "snapshot_id", "left").select(
+        "snapshot_id", "dataset", "fetched_at", "body", "source", "record_count",
+        expected_snapshot_key().alias("object_key"),
+        latest_key().alias("latest_key"),
+        F.coalesce(F.col("is_latest"), F.lit(False)).alias("is_latest"),
+    )

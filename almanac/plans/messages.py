@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.operators import messages as Q
-from almanac.session import stable_folder
+from almanac.session import source_name, stable_folder
 from almanac.sources.tables import read_table
 
 
@@ -60,7 +60,7 @@ def dead_letter_quarantine(spark: SparkSession, tables_dir: str, quarantine: str
     """Set aside invalid and over-delivered messages in the quarantine table and
     return this input's quarantined messages as stored."""
     rows = Q.dead_letters(_q(spark, tables_dir))
-    path = quarantine or stable_folder(spark, "quarantine/dead_letters")
+    path = quarantine or stable_folder(spark, f"quarantine/{source_name(tables_dir)}")
     append_quarantine(spark, rows, path)
     return spark.read.parquet(path).join(rows.select("message_id"), "message_id", "left_semi").select(
         "message_id", "body", "reason", "attempts"

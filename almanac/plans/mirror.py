@@ -222,3 +222,18 @@ def full_reload_mirror(
         run_at=run_at,
     )
     return spark.read.parquet(result["plan"])
+
+
+def is_data_file(url: "F.Column") -> "F.Column":
+    """A series data file: the last path segment contains '.data.'."""
+    return F.regexp_extract(url, r"([^/]*)$", 1).contains(".data.")
+
+
+def parse_fetched_data_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observation rows of the data files this run downloaded (latest ok attempt per url)."""
+    from almanac.sources.delimited import parse_data_files
+
+    fetches = _t(spark, tables_dir, "file_fetches")
+    latest = M.latest_fetch_outcome(fetches).where(F.col("ok") & is_data_file(F.col("url"))).select("fetch_id")
+    files = fetches.join(latest, "fetch_id", "left_semi").select("url", "content")
+    return parse_data_files(files)

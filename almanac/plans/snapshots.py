@@ -4,6 +4,7 @@ per snapshot and province, and the snapshot writer."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from almanac.operators import population as P
 from almanac.session import job_folder
@@ -51,3 +52,59 @@ def range_stats_per_province(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def population_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.population_revision_history(_snapshots(spark, tables_dir))
+
+
+class SnapshotWriteError(RuntimeError):
+    """At least one snapshot document could not be stored."""
+
+
+def _envelope_content(plan: DataFrame, source_url: str | None) -> "F.Column":
+    from almanac.functions.time import iso_utc
+    from almanac.sinks.documents import envelope_text, payload_text
+
+    source = F.coalesce(F.col("source"), F.lit(source_url))
+    return F.encode(envelope_text(payload_text("body"), source, iso_utc("fetched_at"), F.col("record_count")), "UTF-8")
+
+
+def write_snapshots(spark: SparkSession, api_snapshots: DataFrame, root: str, work: str, source_url: str | None = None) -> dict:
+    """Store every response as an envelope under its timestamped key, then
+    overwrite each dataset's latest copy with its newest envelope.
+
+    Returns the plan path, the status path and the number of failed writes.
+    """
+    from almanac.sinks.objects import write_objects
+
+    plan_path = write_table(P.snapshot_write_plan(api_snapshots), f"{work}/plan")
+    plan = spark.read.parquet(plan_path)
+    docs = plan.select("object_key", "latest_key", "is_latest", _envelope_content(plan, source_url).alias("content"))
+    write_table(write_objects(docs.select("object_key", "content"), root), f"{work}/timestamped")
+    latest = docs.where(F.col("is_latest")).select(F.col("latest_key").alias("object_key"), "content")
+    write_table(write_objects(latest, root), f"{work}/latest")
+    status = spark.read.parquet(f"{work}/timestamped").unionByName(spark.read.parquet(f"{work}/latest"))
+    failures = status.where(~F.col("ok")).count()
+    return {"plan": plan_path, "status": f"{work}", "failures": failures}
+
+
+def population_snapshot_write(spark: SparkSession, tables_dir: str, target: str | None = None, source_url: str | None = None) -> DataFrame:
+    """Write the envelopes and latest copies; returns snapshot_id, object_key, record_count, is_latest."""
+    folder = target or job_folder(spark, "snapshot_write")
+    result = write_snapshots(spark, _snapshots(spark, tables_dir), f"{folder}/objects", f"{folder}/work", source_url)
+    if result["failures"]:
+        raise SnapshotWriteError(f"{result['failures']} snapshot documents were not stored")
+    return spark.read.parquet(result["plan"]).select("snapshot_id", "object_key", "record_count", "is_latest")
+
+
+def latest_snapshot_per_dataset(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Each dataset's newest snapshot; its body overwrites the dataset's latest copy."""
+    from almanac.sinks.objects import write_objects
+
+    snaps = _snapshots(spark, tables_dir)
+    folder = target or job_folder(spark, "latest_copies")
+    latest_path = write_table(P.latest_snapshot_per_dataset(snaps), f"{folder}/work/latest")
+    latest = spark.read.parquet(latest_path)
+    bodies = snaps.join(latest.select("snapshot_id", "latest_key"), "snapshot_id").dropDuplicates(["snapshot_id"])
+    status = write_objects(bodies.select(F.col("latest_key").alias("object_key"), F.encode("body", "UTF-8").alias("content")), f"{folder}/objects")
+    write_table(status, f"{folder}/work/status")
+    if spark.read.parquet(f"{folder}/work/status").where(~F.col("ok")).count():
+        raise SnapshotWriteError("a latest copy was not stored")
+    return latest

@@ -64,3 +64,10 @@ def job_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
 def stable_folder(spark: SparkSession, name: str) -> str:
     """A folder kept across runs (tables that later runs append to or read)."""
     return f"{checkpoint_root(spark)}/almanac/{name}"
+
+
+def source_name(tables_dir: str) -> str:
+    """A short stable name for an input location, for tables kept per source."""
+    import hashlib
+
+    return hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
