@@ -26,7 +26,11 @@ def yearly_sums(observations: DataFrame, periods: list[str] | None = None) -> Da
     Rows are de-duplicated by line, then summed with partial aggregation so only
     one row per (series, year) and map task crosses the shuffle.
     """
-    rows = quarterly_rows(observations, periods)
+    return sum_rows(quarterly_rows(observations, periods))
+
+
+def sum_rows(rows: DataFrame) -> DataFrame:
+    """Yearly totals of already cleaned, de-duplicated rows (see ``yearly_sums``)."""
     sums = rows.groupBy("series_id", "year").agg(
         F.sum(thousandths("value")).alias("total_milli"),
         F.count(F.lit(1)).alias("lines"),

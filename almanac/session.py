@@ -33,21 +33,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this must be set (a shared file system or object store). Only a
     local-mode session without the setting gets a fresh temporary folder, which is
-    then registered as its checkpoint directory.
+    then recorded as its checkpoint directory for the rest of the session.
     """
     sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
-    current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    root = current or configured
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if root:
-        if not current:
-            sc.setCheckpointDir(root)
         return root.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     root = tempfile.mkdtemp(prefix="almanac-checkpoints-")
-    sc.setCheckpointDir(root)
     spark.conf.set("spark.checkpoint.dir", root)
+    sc.setCheckpointDir(root)
     return root
 
 

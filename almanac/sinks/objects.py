@@ -35,7 +35,11 @@ def is_safe_key(key: str | None) -> bool:
 def _filesystem(root: str):
     from pyarrow import fs
 
-    filesystem, base = fs.FileSystem.from_uri(root if "://" in root else f"file://{posixpath.abspath(root)}")
+    if root.startswith("file:") and not root.startswith("file://"):
+        root = root[len("file:"):]
+    if "://" not in root:
+        root = "file://" + posixpath.abspath(root)
+    filesystem, base = fs.FileSystem.from_uri(root)
     return filesystem, base.rstrip("/")
 
 
