@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from almanac.functions.text import md5_hex
@@ -203,3 +203,77 @@ def reload_plan(dir_listings: DataFrame, file_fetches: DataFrame, prefix: str =
         F.when(ok, F.col("content_md5")).alias("content_hash"),
         F.when(ok, F.col("fetch_id")).alias("fetch_id"),
     )
+
+
+def replay_sync(fetches: DataFrame, page_links: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Replay the incremental sync over every stored index-page fetch, in time order
+    per directory, starting from ``manifest`` and carrying it from run to run.
+
+    Historical runs have no stored downloads, so every listed file is taken as
+    downloaded: a run adds the files its page lists that the mirror lacks, deletes
+    the recorded files the page no longer lists, and keeps the rest. A failed
+    fetch (status other than 200) or a page that lists no files changes nothing.
+
+    Because only runs that change something matter, the manifest before a
+    syncing run is the link set of the previous syncing run of its directory
+    (or the starting manifest's entries for that directory). Each run's links are
+    therefore compared with the previous syncing run's links by one equi-join on
+    (base_url, sync_no, url), never by iterating over runs.
+
+    Inputs: ``fetches`` (listing_id, base_url, fetched_at, status), one row per
+    index-page fetch; ``page_links`` (listing_id, url), the distinct safe file
+    links of successful pages; ``manifest`` with at least ``url``.
+
+    One row per fetch: base_url, listing_id, fetched_at, status, outcome
+    ('synced', 'listing_failed', 'no_files'), added, deleted, kept, manifest_files
+    (the directory's entries after the run).
+    """
+    # Windows run over fetch metadata only (one small row per index-page fetch).
+    by_dir = Window.partitionBy("base_url").orderBy("fetched_at", "listing_id")
+    with_files = page_links.select("listing_id").distinct().withColumn("has_files", F.lit(True))
+    runs = (
+        fetches.select("listing_id", "base_url", "fetched_at", "status")
+        .join(with_files, "listing_id", "left")
+        .withColumn("syncs", (F.col("status") == 200) & F.coalesce(F.col("has_files"), F.lit(False)))
+        .withColumn("run_no", F.row_number().over(by_dir))
+    )
+    syncing = runs.where(F.col("syncs")).select(
+        "listing_id", "base_url", F.row_number().over(by_dir).alias("sync_no")
+    )
+    current = page_links.select("listing_id", "url").join(syncing, "listing_id").select(
+        "base_url", "sync_no", "url", F.lit(True).alias("here")
+    )
+    directories = fetches.select("base_url").distinct()
+    starting = (
+        manifest.select("url")
+        .dropDuplicates(["url"])
+        .select(directory_of(F.col("url")).alias("base_url"), "url")
+        .join(directories, "base_url", "left_semi")
+    )
+    before = current.select("base_url", (F.col("sync_no") + 1).alias("sync_no"), "url").unionByName(
+        starting.select("base_url", F.lit(1).alias("sync_no"), "url")
+    ).withColumn("before", F.lit(True))
+    compared = current.join(before, ["base_url", "sync_no", "url"], "full_outer")
+    per_sync = compared.groupBy("base_url", "sync_no").agg(
+        F.count_if(F.col("here") & F.col("before").isNull()).alias("added"),
+        F.count_if(F.col("here").isNull() & F.col("before")).alias("deleted"),
+        F.count_if(F.col("here") & F.col("before")).alias("kept"),
+    )
+    per_run = syncing.join(per_sync, ["base_url", "sync_no"]).select("listing_id", "added", "deleted", "kept")
+    starting_files = starting.groupBy("base_url").agg(F.count(F.lit(1)).alias("starting_files"))
+
+    upto = by_dir.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    joined = runs.join(per_run, "listing_id", "left").join(starting_files, "base_url", "left")
+    after = F.when(F.col("syncs"), F.col("added") + F.col("kept"))
+    outcome = F.when(F.col("syncs"), "synced").when(F.col("status") != 200, "listing_failed").otherwise("no_files")
+    return joined.select(
+        "base_url",
+        "listing_id",
+        "fetched_at",
+        "status",
+        outcome.alias("outcome"),
+        F.coalesce(F.col("added"), F.lit(0)).alias("added"),
+        F.coalesce(F.col("deleted"), F.lit(0)).alias("deleted"),
+        F.coalesce(F.col("kept"), F.lit(0)).alias("kept"),
+        F.coalesce(F.last(after, ignorenulls=True).over(upto), F.col("starting_files"), F.lit(0)).alias("manifest_files"),
+    )

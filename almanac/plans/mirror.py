@@ -237,3 +237,38 @@ def parse_fetched_data_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = M.latest_fetch_outcome(fetches).where(F.col("ok") & is_data_file(F.col("url"))).select("fetch_id")
     files = fetches.join(latest, "fetch_id", "left_semi").select("url", "content")
     return parse_data_files(files)
+
+
+def download_listed_files(
+    spark: SparkSession, tables_dir: str, target: str | None = None, settings=None, opener=None
+) -> DataFrame:
+    """Download every safe file link of the current index pages, once per url.
+
+    The fetch results (fetch_id, url, fetched_at, status, content, error) are
+    stored once under the job folder and returned from there, so later steps never
+    repeat the downloads.
+    """
+    from almanac.sources.http import download, with_fetch_ids
+
+    folder = target or job_folder(spark, "downloads")
+    links = L.listed_links(_t(spark, tables_dir, "dir_listings"))
+    stored = write_table(with_fetch_ids(download(links, settings, opener)), f"{folder}/fetches")
+    return spark.read.parquet(stored)
+
+
+def sync_replay_over_listings(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Replay the incremental sync over every stored index-page fetch of each
+    directory in time order, starting from the stored manifest; one row per fetch
+    with its outcome, adds, deletes, kept files and the directory's manifest size after it.
+
+    The page links are parsed once and stored, since the replay reads them twice.
+    """
+    folder = target or job_folder(spark, "sync_replay")
+    listings = _t(spark, tables_dir, "dir_listings")
+    ok_pages = listings.where(F.col("status") == 200).select("listing_id", "base_url", "fetched_at", "html")
+    links = write_table(L.page_file_links(ok_pages).select("listing_id", "url"), f"{folder}/links")
+    return M.replay_sync(
+        listings.select("listing_id", "base_url", "fetched_at", "status"),
+        spark.read.parquet(links),
+        _t(spark, tables_dir, "mirror_manifest"),
+    )
