@@ -18,6 +18,7 @@ from almanac.functions.text import (
     parse_decimal_double,
     parse_int,
 )
+from almanac.operators.joins import broadcast_if_small
 
 SERIES_COLUMNS = ["series_id", "year", "period", "value", "footnote_codes", "file_name", "line_no"]
 LINE_KEY = ["file_name", "line_no"]
@@ -115,14 +116,15 @@ def approx_distinct_series_per_file(observations: DataFrame, relative_error: flo
 def unknown_period_codes(observations: DataFrame, period_codes: DataFrame) -> DataFrame:
     """Trimmed period codes in use that the code list does not define, with line counts.
 
-    The code list is a fixed-size reference table, so the anti join broadcasts it.
+    The code list is a small reference table; the anti join broadcasts it after
+    checking its size, and shuffles instead if it ever grows past the bound.
     """
     periods = (
         observations.select("file_name", "line_no", clean_text("period").alias("period"))
         .where(F.col("period").isNotNull())
         .dropDuplicates(LINE_KEY)
     )
-    known = F.broadcast(period_codes.select("period").distinct())
+    known = broadcast_if_small(period_codes.select("period").distinct())
     return (
         periods.join(known, "period", "left_anti")
         .groupBy("period")
