@@ -25,9 +25,21 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The white space characters other than the plain space.
+OTHER_WHITESPACE = [ch for ch in UNICODE_WHITESPACE if ch != " "]
+
+
 def strip(c: Column | str) -> Column:
-    """Remove leading and trailing white space (Unicode aware, like ``str.strip``)."""
-    return F.btrim(_col(c), F.lit(UNICODE_WHITESPACE))
+    """Remove leading and trailing white space (Unicode aware, like ``str.strip``).
+
+    Fields are padded with plain spaces, which the built-in space trim removes
+    cheaply; the trim over the whole white space set, several times slower per
+    value, runs only on values that still start or end with another white space
+    character. Both paths give the result of the full trim.
+    """
+    spaced = F.trim(_col(c))
+    other_edge = F.left(spaced, F.lit(1)).isin(OTHER_WHITESPACE) | F.right(spaced, F.lit(1)).isin(OTHER_WHITESPACE)
+    return F.when(other_edge, F.btrim(spaced, F.lit(UNICODE_WHITESPACE))).otherwise(spaced)
 
 
 def clean_text(c: Column | str) -> Column:

@@ -17,6 +17,8 @@ from almanac.functions.text import clean_text, from_thousandths, thousandths, wh
 from almanac.operators.series import quarterly_rows, series_rows
 
 QUARTERS = ["Q01", "Q02", "Q03", "Q04"]
+# Series columns the joined report reads.
+SERIES_REPORT_COLUMNS = ["series_id", "year", "period", "value"]
 
 
 def yearly_sums(observations: DataFrame, periods: list[str] | None = None) -> DataFrame:

@@ -29,6 +29,10 @@ def typed_lines(observations: DataFrame) -> DataFrame:
 
     No rows are dropped or merged: filters on the typed columns can run before the
     de-duplication by line, since copies of a line are identical.
+
+    Because copies of a line are identical, every projection of them is identical
+    too, so the de-duplications below are ``distinct()`` over the projected columns:
+    a hash aggregate, where keeping one row per line key would sort every row.
     """
     series_id = clean_text("series_id")
     year_text = clean_text("year")
@@ -44,13 +48,16 @@ def typed_lines(observations: DataFrame) -> DataFrame:
     )
 
 
-def series_rows(observations: DataFrame) -> DataFrame:
-    """The cleaned series table: one row per line with a series id and a year."""
-    return (
-        typed_lines(observations)
-        .where(F.col("series_id").isNotNull() & F.col("year").isNotNull())
-        .dropDuplicates(LINE_KEY)
-    )
+def series_rows(observations: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The cleaned series table: one row per line with a series id and a year.
+
+    ``columns`` keeps only those columns (plus the line key, so lines stay
+    distinct), letting the scan skip the others.
+    """
+    rows = typed_lines(observations).where(F.col("series_id").isNotNull() & F.col("year").isNotNull())
+    if columns is not None:
+        rows = rows.select(*dict.fromkeys([*columns, *LINE_KEY]))
+    return rows.distinct()
 
 
 def quarterly_rows(observations: DataFrame, periods: list[str] | None = None) -> DataFrame:
@@ -62,7 +69,7 @@ def quarterly_rows(observations: DataFrame, periods: list[str] | None = None) ->
         lines = lines.where(F.col("period").startswith("Q"))
     else:
         lines = lines.where(F.col("period").isin(list(periods)))
-    return lines.select("series_id", "year", "value", "file_name", "line_no").dropDuplicates(LINE_KEY)
+    return lines.select("series_id", "year", "value", "file_name", "line_no").distinct()
 
 
 def line_rejects(observations: DataFrame) -> DataFrame:
@@ -82,18 +89,18 @@ def line_rejects(observations: DataFrame) -> DataFrame:
     return (
         observations.select("file_name", "line_no", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
-        .dropDuplicates(LINE_KEY)
+        .distinct()
     )
 
 
 def deduplicated_lines(observations: DataFrame) -> DataFrame:
     """Raw lines, one per (file_name, line_no)."""
-    return observations.dropDuplicates(LINE_KEY)
+    return observations.distinct()
 
 
 def file_summary(observations: DataFrame) -> DataFrame:
     """Per data file: distinct lines, distinct series, year span, lines without a year."""
-    lines = typed_lines(observations).select("file_name", "line_no", "series_id", "year").dropDuplicates(LINE_KEY)
+    lines = typed_lines(observations).select("file_name", "line_no", "series_id", "year").distinct()
     return lines.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("series_id").alias("series"),
@@ -122,7 +129,7 @@ def unknown_period_codes(observations: DataFrame, period_codes: DataFrame) -> Da
     periods = (
         observations.select("file_name", "line_no", clean_text("period").alias("period"))
         .where(F.col("period").isNotNull())
-        .dropDuplicates(LINE_KEY)
+        .distinct()
     )
     known = broadcast_if_small(period_codes.select("period").distinct())
     return (
@@ -134,7 +141,7 @@ def unknown_period_codes(observations: DataFrame, period_codes: DataFrame) -> Da
 
 def repeated_observation_keys(observations: DataFrame) -> DataFrame:
     """(series_id, year, period) carried by two or more lines, with value disagreement."""
-    rows = series_rows(observations)
+    rows = series_rows(observations, ["series_id", "year", "period", "value"])
     return (
         rows.groupBy("series_id", "year", "period")
         .agg(
@@ -153,7 +160,7 @@ def series_quality_profile(observations: DataFrame) -> DataFrame:
     series, so every group is reduced map-side. Files per series come from the
     distinct (series, file) pairs and are joined on afterwards.
     """
-    rows = series_rows(observations)
+    rows = series_rows(observations, ["series_id", "year", "period", "value"])
     per_key = rows.groupBy("series_id", "year", "period").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("value").isNull()).alias("null_values"),

@@ -59,12 +59,12 @@ def formatted_population_stats(spark: SparkSession, tables_dir: str) -> DataFram
 def series_population_report(
     spark: SparkSession, tables_dir: str, series_id: str = "PRS30006032", period: str = "Q01"
 ) -> DataFrame:
-    series = series_rows(_obs(spark, tables_dir))
+    series = series_rows(_obs(spark, tables_dir), R.SERIES_REPORT_COLUMNS)
     return R.series_population(series, P.latest_national_records(_snapshots(spark, tables_dir)), series_id, period)
 
 
 def series_population_join_all(spark: SparkSession, tables_dir: str, period: str = "Q01") -> DataFrame:
-    series = series_rows(_obs(spark, tables_dir))
+    series = series_rows(_obs(spark, tables_dir), R.SERIES_REPORT_COLUMNS)
     return R.series_population(series, P.latest_national_records(_snapshots(spark, tables_dir)), None, period)
 
 

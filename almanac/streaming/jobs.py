@@ -3,10 +3,11 @@ to its end (``availableNow``) and return the published result."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.operators import messages as Q
+from almanac.operators.ordered import running_max
 from almanac.operators import population as P
 from almanac.operators import reports as R
 from almanac.operators.series import SERIES_COLUMNS, series_rows
@@ -141,7 +142,8 @@ class SnapshotArrivalRuns:
     State between batches: the best national snapshot so far (one row) and the
     range statistics of every readable national snapshot seen (one row each).
     Within a batch rows are taken in (arrived_at, snapshot_id) order; the running
-    best is a window over the batch only, whose size the trigger bounds.
+    best is computed slice by slice over that order (``running_max``), so no task
+    holds the whole batch.
     """
 
     BEST_SCHEMA = "fetched_at timestamp, snapshot_id bigint"
@@ -171,9 +173,14 @@ class SnapshotArrivalRuns:
         stats = stats_before.join(new_stats.select("snapshot_id"), "snapshot_id", "left_anti").unionByName(new_stats)
 
         seed = best_before.select(F.struct("fetched_at", "snapshot_id").alias("best"))
-        order = Window.orderBy("arrived_at", "snapshot_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         candidate = F.when(national, F.struct("fetched_at", "snapshot_id"))
-        ranked = facts.select("object_key", "arrived_at", F.max(candidate).over(order).alias("running"))
+        ranked = running_max(
+            facts.select("object_key", "arrived_at", "snapshot_id", "fetched_at", "dataset", "object_records"),
+            ["arrived_at", "snapshot_id"],
+            candidate,
+            "running",
+            f"{self.state}/order/batch={batch_id}",
+        ).select("object_key", "arrived_at", "running")
         seed_row = seed.first()
         seed_val = seed_row["best"] if seed_row else None
         if seed_val is not None:
