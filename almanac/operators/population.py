@@ -43,7 +43,8 @@ def population_records(api_snapshots: DataFrame) -> DataFrame:
         J.whole_number(rec, "$.Year", "int").alias("year"),
         J.whole_number(rec, "$.Population", "long").alias("population"),
     )
-    return typed.dropDuplicates(["snapshot_id", "pos"]).drop("pos")
+    # Copies of a snapshot give identical records, so distinct rows are distinct records.
+    return typed.distinct().drop("pos")
 
 
 def snapshot_facts(api_snapshots: DataFrame) -> DataFrame:
@@ -79,7 +80,8 @@ def snapshot_facts(api_snapshots: DataFrame) -> DataFrame:
         F.when(has_meta, J.get(doc, "$.metadata.record_count", "long")).alias("declared"),
         F.when(has_meta, parse_utc(J.get(doc, "$.metadata.fetched_at"))).alias("envelope_time"),
     )
-    return facts.dropDuplicates(["snapshot_id"])
+    # Copies of a snapshot give identical facts.
+    return facts.distinct()
 
 
 def snapshot_document_rejects(api_snapshots: DataFrame) -> DataFrame:

@@ -96,6 +96,16 @@ def hour_window(ts: str) -> "F.Column":
     return F.window(ts, "1 hour")["start"]
 
 
+def send_month(window_start: "F.Column") -> "F.Column":
+    """Partition of the stored deliveries: the UTC month of the sending hour.
+
+    Every delivery of an hour lies in one month, and deliveries arrive hours or
+    days late, so a batch rewrites one or two months; a month is coarse enough
+    that the partition count stays small over the years the table spans.
+    """
+    return F.trunc(F.to_date(window_start.cast("timestamp_ntz")), "month")
+
+
 class DeliveryLatency:
     """Hourly delivery statistics by sending time, recomputed for the hours a
     batch touches from the stored, de-duplicated deliveries."""
@@ -112,16 +122,16 @@ class DeliveryLatency:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(
             "message_id", "receive_count", "sent_at", "received_at", hour_window("sent_at").alias("window_start")
-        ).dropDuplicates(["message_id", "receive_count"]).withColumn("day", F.to_date(F.col("window_start").cast("timestamp_ntz")))
+        ).dropDuplicates(["message_id", "receive_count"]).withColumn("month", send_month(F.col("window_start")))
         rows = rows.persist()
         try:
-            days = upsert_partitions(self.spark, rows, self.deliveries, ["message_id", "receive_count"], "day", f"{self.staging}/batch={batch_id}")
+            months = upsert_partitions(self.spark, rows, self.deliveries, ["message_id", "receive_count"], "month", f"{self.staging}/batch={batch_id}")
             previous = read_version_before(self.spark, self.results, batch_id, self.SCHEMA)
-            if not days:
+            if not months:
                 write_version(previous, self.results, batch_id)
                 return
             hours = rows.select("window_start").distinct()
-            stored = self.spark.read.parquet(self.deliveries).where(F.col("day").isin(days)).join(hours, "window_start", "left_semi")
+            stored = self.spark.read.parquet(self.deliveries).where(F.col("month").isin(months)).join(hours, "window_start", "left_semi")
             latency = (F.unix_micros("received_at") - F.unix_micros("sent_at")) / F.lit(1_000_000.0)
             stats = stored.groupBy("window_start").agg(
                 F.count_distinct("message_id").alias("messages"),

@@ -6,6 +6,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from almanac.sources.tables import spread_scan
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     from almanac.sinks.objects import _filesystem
@@ -54,8 +56,12 @@ def upsert_partitions(
         except AnalysisException:
             merged = batch
     merged.write.mode("overwrite").parquet(staging)
+    # Rebalancing on the partition column writes about one file per partition value
+    # instead of one per task and value; adaptive execution still splits a value
+    # that holds too many rows for one task.
     (
         spark.read.parquet(staging)
+        .hint("rebalance", partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
@@ -107,8 +113,14 @@ def run_to_end(stream: DataFrame, handler, checkpoint: str, name: str | None = N
     """Process everything available now in micro-batches, then stop.
 
     The checkpoint records finished batches; a later call resumes after them.
+    Each micro-batch is spread over the session's cores when it has fewer input
+    splits than cores (see ``spread_scan``), as a batch read from one large file is.
     """
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True)
+
+    def spread_handler(batch: DataFrame, batch_id: int) -> None:
+        handler(spread_scan(batch.sparkSession, batch), batch_id)
+
+    writer = stream.writeStream.foreachBatch(spread_handler).option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if name:
         writer = writer.queryName(name)
     writer.start().awaitTermination()
