@@ -86,6 +86,26 @@ def tied_best_years(observations: DataFrame) -> DataFrame:
     return tied.select("series_id", "years", from_thousandths("best").alias("value"))
 
 
+def series_yearly_change(observations: DataFrame) -> DataFrame:
+    """Per series and year with quarterly rows: the total, the previous year present
+    for the series, its total, and the change between them (exact, from thousandths).
+
+    The window runs over one row per (series, year) after the partial aggregation,
+    so a series holds one row per year it covers, however many lines it has.
+    """
+    sums = yearly_sums(observations)
+    w = Window.partitionBy("series_id").orderBy("year")
+    previous_milli = F.lag("total_milli").over(w)
+    return sums.select(
+        "series_id",
+        "year",
+        "total",
+        F.lag("year").over(w).alias("previous_year"),
+        from_thousandths(previous_milli).alias("previous_total"),
+        from_thousandths(F.col("total_milli") - previous_milli).alias("change"),
+    )
+
+
 def series_linear_trend(observations: DataFrame) -> DataFrame:
     """Least-squares line of yearly quarterly totals against year, per series."""
     sums = yearly_sums(observations).where(F.col("total").isNotNull())

@@ -7,7 +7,7 @@ reads the cleaned rows produced here.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from almanac.functions.text import (
@@ -177,3 +177,35 @@ def series_quality_profile(observations: DataFrame) -> DataFrame:
     return per_series.join(files, "series_id").select(
         "series_id", "lines", "null_values", "first_year", "last_year", "periods", "files", "revised_keys"
     )
+
+
+def period_labels(observations: DataFrame, period_codes: DataFrame) -> DataFrame:
+    """The series table with each period's name from the code list (null for a code
+    the list lacks): series_id, year, period, period_name, value, file_name, line_no.
+
+    The code list is a small reference table, broadcast after its size is checked.
+    """
+    rows = series_rows(observations, ["series_id", "year", "period", "value"])
+    names = broadcast_if_small(period_codes.select("period", "period_name"))
+    return rows.join(names, "period", "left").select(
+        "series_id", "year", "period", "period_name", "value", "file_name", "line_no"
+    )
+
+
+def footnote_code_summary(observations: DataFrame) -> DataFrame:
+    """Per series and footnote code: lines carrying the code, all lines of the
+    series, and the share of its lines that carry the code.
+
+    Lines are counted per (series, code) first, so the per-series total is a
+    window over a handful of rows per series.
+    """
+    rows = series_rows(observations, ["series_id", "footnote_codes"])
+    per_code = rows.groupBy("series_id", "footnote_codes").agg(F.count(F.lit(1)).alias("lines"))
+    totals = per_code.withColumn("series_lines", F.sum("lines").over(Window.partitionBy("series_id")))
+    return totals.where(F.col("footnote_codes").isNotNull()).select(
+        "series_id",
+        F.col("footnote_codes").alias("footnote_code"),
+        "lines",
+        "series_lines",
+        (F.col("lines") / F.col("series_lines")).alias("share"),
+    )

@@ -44,6 +44,10 @@ def tied_best_years(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.tied_best_years(_obs(spark, tables_dir))
 
 
+def series_yearly_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.series_yearly_change(_obs(spark, tables_dir))
+
+
 def series_linear_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.series_linear_trend(_obs(spark, tables_dir))
 

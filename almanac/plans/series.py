@@ -53,3 +53,11 @@ def approx_distinct_series_per_file(spark: SparkSession, tables_dir: str) -> Dat
 
 def series_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.series_quality_profile(read_table(spark, tables_dir, "observations"))
+
+
+def period_label_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.period_labels(read_table(spark, tables_dir, "observations"), read_table(spark, tables_dir, "period_codes"))
+
+
+def footnote_code_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.footnote_code_summary(read_table(spark, tables_dir, "observations"))

@@ -164,3 +164,22 @@ def test_formatted_statistics_round_half_to_even(spark):
     stats = spark.createDataFrame([(2.5, 1234567.5), (None, None)][:1], "mean_population double, std_population double")
     row = R.formatted_stats(stats).first()
     assert (row.mean_text, row.std_text) == ("2", "1,234,568")
+
+
+def test_yearly_change_skips_missing_years_and_keeps_null_totals(spark):
+    rows = [
+        ("GAP", "2001", "Q01", "1.5", "f", 1), ("GAP", "2001", "Q02", "1.0", "f", 2),
+        ("GAP", "2003", "Q01", "4.0", "f", 3),
+        ("GAP", "2004", "Q01", "-", "f", 4),
+        ("GAP", "2005", "Q01", "0.1", "f", 5), ("GAP", "2005", "Q02", "0.2", "f", 6),
+        ("GAP", "2005", "Q02", "0.2", "f", 6),  # the same line delivered twice
+        ("ONE ", "2010", "Q03", " 7.25", "f", 7),
+    ]
+    df = spark.createDataFrame([(s, y, p, v, None, f, n) for s, y, p, v, f, n in rows], OBS_SCHEMA)
+    got = {(r["series_id"], r["year"]): r for r in R.series_yearly_change(df).collect()}
+    assert (got[("GAP", 2001)]["previous_year"], got[("GAP", 2001)]["change"]) == (None, None)
+    assert (got[("GAP", 2003)]["previous_year"], got[("GAP", 2003)]["change"]) == (2001, 1.5)
+    assert (got[("GAP", 2004)]["total"], got[("GAP", 2004)]["change"]) == (None, None)
+    assert (got[("GAP", 2005)]["previous_total"], got[("GAP", 2005)]["change"]) == (None, None)
+    assert got[("GAP", 2005)]["total"] == 0.3
+    assert (got[("ONE", 2010)]["total"], got[("ONE", 2010)]["previous_year"]) == (7.25, None)
