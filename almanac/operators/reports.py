@@ -136,6 +136,35 @@ def range_stats(records: DataFrame, lo: int = 2013, hi: int = 2018, value: str =
     )
 
 
+def population_growth(records: DataFrame, value: str = "population", year: str = "year") -> DataFrame:
+    """Year-on-year growth of ``value`` in one snapshot's records.
+
+    A year's figure is the mean of its non-null values (a document may repeat a
+    year); years without a known figure are left out, so each year is compared
+    with the previous year that has one. Columns: year, population, previous_year,
+    previous_population, growth, growth_rate (null when the previous figure is 0).
+
+    The records are one document's, so after the per-year aggregate the ordered
+    window runs over one row per year of that document.
+    """
+    per_year = (
+        records.where(F.col(year).isNotNull() & F.col(value).isNotNull())
+        .groupBy(year)
+        .agg(F.avg(value).alias("population"))
+    )
+    w = Window.orderBy(year)
+    previous = F.lag("population").over(w)
+    growth = F.col("population") - previous
+    return per_year.select(
+        F.col(year).alias("year"),
+        "population",
+        F.lag(year).over(w).alias("previous_year"),
+        previous.alias("previous_population"),
+        growth.alias("growth"),
+        F.when(previous != F.lit(0.0), growth / previous).alias("growth_rate"),
+    )
+
+
 def formatted_stats(stats: DataFrame) -> DataFrame:
     """Mean and deviation as printed: half-to-even whole numbers with thousands separators."""
     return stats.select(

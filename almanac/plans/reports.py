@@ -56,6 +56,10 @@ def population_range_stats(spark: SparkSession, tables_dir: str, lo: int = 2013,
     return R.range_stats(P.latest_national_records(_snapshots(spark, tables_dir)), lo, hi)
 
 
+def population_growth_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.population_growth(P.latest_national_records(_snapshots(spark, tables_dir)))
+
+
 def formatted_population_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.formatted_stats(population_range_stats(spark, tables_dir))
 
