@@ -108,3 +108,30 @@ def latest_snapshot_per_dataset(spark: SparkSession, tables_dir: str, target: st
     if spark.read.parquet(f"{folder}/work/status").where(~F.col("ok")).count():
         raise SnapshotWriteError("a latest copy was not stored")
     return latest
+
+
+def stored_latest_population_stats(
+    spark: SparkSession, tables_dir: str, target: str | None = None, lo: int = 2013, hi: int = 2018
+) -> DataFrame:
+    """The population statistics as the deployed report computes them: from the
+    stored latest copy of the national dataset, read back as a whole document.
+
+    Stores the envelopes and latest copies first (as ``population_snapshot_write``
+    does), reads the stored latest copies back, keeps the national one, unwraps its
+    records from the envelope and takes the range statistics over lo..hi.
+    """
+    from almanac.operators import reports as R
+    from almanac.sources.documents import read_documents
+
+    folder = target or job_folder(spark, "stored_latest_stats")
+    result = write_snapshots(spark, _snapshots(spark, tables_dir), f"{folder}/objects", f"{folder}/work")
+    if result["failures"]:
+        raise SnapshotWriteError(f"{result['failures']} snapshot documents were not stored")
+    docs = read_documents(spark, f"{folder}/objects", "*_latest.json")
+    national = docs.where(F.col("object_key") == P.latest_key(F.lit(P.NATIONAL_DATASET))).select(
+        F.xxhash64("object_key").alias("snapshot_id"),
+        F.lit(P.NATIONAL_DATASET).alias("dataset"),
+        F.lit(None).cast("timestamp").alias("fetched_at"),
+        "body",
+    )
+    return R.range_stats(P.population_records(national), lo, hi)
