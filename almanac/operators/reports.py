@@ -73,11 +73,15 @@ def best_year_per_series(observations: DataFrame, periods: list[str] | None = No
 
 
 def tied_best_years(observations: DataFrame) -> DataFrame:
-    """Series whose largest non-null total is reached in two or more years."""
+    """Series whose largest non-null total is reached in two or more years.
+
+    The series maximum is a window over the yearly totals (one row per year), so
+    the totals are exchanged once by series and the grouping after it reuses that
+    partitioning.
+    """
     sums = yearly_sums(observations).where(F.col("total_milli").isNotNull())
-    best = sums.groupBy("series_id").agg(F.max("total_milli").alias("best"))
     tied = (
-        sums.join(best, "series_id")
+        sums.withColumn("best", F.max("total_milli").over(Window.partitionBy("series_id")))
         .where(F.col("total_milli") == F.col("best"))
         .groupBy("series_id")
         .agg(F.array_sort(F.collect_list("year")).alias("years"), F.first("best").alias("best"))
