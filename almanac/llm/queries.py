@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from almanac.llm.balanced_shards import balanced_shards
 from almanac.llm.chunk_recipes import exact_duplicates
 from almanac.llm.languages import detect_languages, train_languages
+from almanac.llm.near_duplicates import near_duplicates
+from almanac.llm.repeated_passages import repeated_passages
 from almanac.llm.source_mix import mix_sources
 from almanac.llm.toxicity import toxicity_scores, train_toxicity
 
@@ -60,3 +62,13 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each document, which of its exact copies stays."""
     return exact_duplicates(documents(spark, tables_dir))
+
+
+def passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of each document without passages of 50 words that an earlier one holds."""
+    return repeated_passages(documents(spark, tables_dir), window=50)
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class and number of near duplicates of each document."""
+    return near_duplicates(documents(spark, tables_dir), words=5, similarity=0.8)

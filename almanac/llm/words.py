@@ -128,3 +128,55 @@ def shingles(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     for k in range(length):
         out = out * np.uint64(BASE) + np.where(at + k < last, padded[at + k], np.uint64(0))
     return mixed(out), first
+
+
+def window_hashes(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Two Rabin-Karp hashes of each ``length`` consecutive words of a text, and the index
+    of each text's first window. Texts with fewer words have none."""
+    n = len(words.hashes)
+    first = np.concatenate([[0], np.cumsum(np.maximum(0, np.diff(words.first) - length + 1))])
+    at = np.arange(first[-1]) + np.repeat(words.first[:-1] - first[:-1], np.diff(first))
+    out = []
+    for base in (BASE, BASE * 5 & (2**64 - 1)):
+        sums = np.zeros(n + 1, np.uint64)
+        np.cumsum(words.hashes * powers(pow(base, -1, 1 << 64), n), out=sums[1:])
+        out.append(mixed((sums[at + length] - sums[at]) * powers(base, n + 1)[at]))
+    return out[0], out[1], first
+
+
+def sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:
+    """Minimum of each ``width`` consecutive numbers."""
+    reach = 1
+    while 2 * reach <= width:
+        x = np.minimum(x[:-reach], x[reach:])
+        reach *= 2
+    return np.minimum(x[: len(x) - (width - reach)], x[width - reach :]) if width > reach else x
+
+
+def compressed(column):
+    """A Spark column of texts as zstd bytes, for text that has to move."""
+    from pyspark.sql import functions as F
+
+    @F.arrow_udf("binary")
+    def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        import zstandard
+
+        packer = zstandard.ZstdCompressor(level=3)
+        for batch in batches:
+            yield pa.array([None if t is None else packer.compress(t.encode()) for t in batch.to_pylist()], pa.binary())
+
+    return pack(column)
+
+
+def decompressed(batch: pa.RecordBatch, column: str, limit: int = 4 << 20) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Slices of ``batch`` with the texts that ``compressed`` packed, about ``limit`` bytes each."""
+    import zstandard
+
+    unpacker = zstandard.ZstdDecompressor()
+    texts, size, row = [], 0, 0
+    for end, packed in enumerate(batch[column].to_pylist(), 1):
+        texts.append(None if packed is None else unpacker.decompress(packed).decode())
+        size += len(packed or b"") * 2
+        if size >= limit or end == len(batch):
+            yield batch.slice(row, end - row), pa.array(texts, pa.large_string())
+            texts, size, row = [], 0, end
