@@ -7,19 +7,32 @@ Models are fitted on four fifths of the documents, told apart by a checksum of d
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.llm.balanced_shards import balanced_shards
+from almanac.llm.byte_bpe import decode_ids, encode_texts
 from almanac.llm.chunk_recipes import exact_duplicates
 from almanac.llm.languages import detect_languages, train_languages
 from almanac.llm.near_duplicates import near_duplicates
+from almanac.llm.nearest_vectors import nearest_vectors
 from almanac.llm.repeated_passages import repeated_passages
 from almanac.llm.source_mix import mix_sources
+from almanac.llm.staging import staged
+from almanac.llm.token_files import ids_checksum, read_token_files, write_token_files
 from almanac.llm.toxicity import toxicity_scores, train_toxicity
+from almanac.session import job_folder
 
 SOURCE_WEIGHTS = [1, 2, 3]
 SHARDS = 40
+END_OF_DOCUMENT = 2
+
+
+def vocabulary(name: str) -> str:
+    """Path of a vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,3 +85,29 @@ def passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class and number of near duplicates of each document."""
     return near_duplicates(documents(spark, tables_dir), words=5, similarity=0.8)
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place and checksum of each document's token ids, read back from the files written."""
+    path = job_folder(spark, "token-files")
+    write_token_files(documents(spark, tables_dir), vocabulary("word_bpe_49k.json"), path, END_OF_DOCUMENT)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", ids_checksum(F.col("tokens")).alias("ids_crc32"))
+
+
+def byte_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and digest of each document's token ids, and digest of what they decode to."""
+    ranks = vocabulary("byte_bpe_50k.tiktoken")
+    rows, texts = encode_texts(documents(spark, tables_dir), ranks)
+    digests = texts.select(
+        "text_key",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+    )
+    return rows.join(staged(digests, "token-digests"), "text_key").drop("text_key")
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet")
+    return nearest_vectors(vectors, F.col("vec_id") % 50 == 0, k=5)
