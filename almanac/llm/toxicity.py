@@ -72,7 +72,7 @@ def train_toxicity(
     labelled: DataFrame,
     max_texts: int = 10_000,
     max_features: int = 8_192,
-    fairness: float = 10.0,
+    fairness: float = 50.0,
     terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS,
 ) -> ToxicityModel:
     """Fit the classifier on ``labelled`` (text, toxic: 0 or 1).

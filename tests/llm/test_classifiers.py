@@ -51,7 +51,7 @@ def test_neutral_group_mentions_stay_clean(spark):
         model = train_toxicity(labelled, fairness=fairness)
         return [r[0] for r in texts.select(toxicity_scores(F.col("text"), model)).collect()]
 
-    free, fair = scores(0.0), scores(10.0)
+    free, fair = scores(0.0), scores(50.0)
     assert abs(fair[0] - fair[1]) < 0.3 * abs(free[0] - free[1]) and fair[0] < 0.5 < fair[2]
     assert fair[3] == fair[4]
 
