@@ -191,14 +191,18 @@ def reconcile(dir_listings: DataFrame, merged: DataFrame) -> DataFrame:
 
 def reload_plan(dir_listings: DataFrame, file_fetches: DataFrame, prefix: str = MIRROR_PREFIX) -> DataFrame:
     """Full reload: every listed url, written when its latest attempt succeeded,
-    under the relative key layout. Columns: url, object_key, written, content_hash, fetch_id."""
+    under the relative key layout. Of files that share a key, only that of the smallest url
+    is written, so none overwrites another. Columns: url, object_key, written,
+    content_hash, fetch_id."""
     links = listed_links(dir_listings).dropDuplicates(["url"])
     outcome = latest_fetch_outcome(file_fetches)
     joined = links.join(outcome.select("url", "fetch_id", "ok", "content_md5"), "url", "left")
-    ok = F.coalesce(F.col("ok"), F.lit(False))
-    return joined.select(
+    keyed = joined.withColumn("object_key", relative_key(F.col("url"), F.col("base_url"), prefix))
+    taken_by = F.min(F.when(F.col("ok"), F.col("url"))).over(Window.partitionBy("object_key"))
+    ok = F.coalesce(F.col("ok") & (F.col("url") == F.col("taken_by")), F.lit(False))
+    return keyed.withColumn("taken_by", taken_by).select(
         "url",
-        relative_key(F.col("url"), F.col("base_url"), prefix).alias("object_key"),
+        "object_key",
         ok.alias("written"),
         F.when(ok, F.col("content_md5")).alias("content_hash"),
         F.when(ok, F.col("fetch_id")).alias("fetch_id"),

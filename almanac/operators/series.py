@@ -110,13 +110,14 @@ def file_summary(observations: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_series_per_file(observations: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Estimated distinct series per file with HyperLogLog++: one small sketch per
-    file, merged map-side, so no de-duplication shuffle of the lines is needed."""
+def approx_distinct_series_per_file(observations: DataFrame, lg_entries: int = 12) -> DataFrame:
+    """Estimated distinct series per file with a theta sketch: one small sketch per
+    file, merged map-side, so no de-duplication shuffle of the lines is needed. Counts up
+    to 2 ** ``lg_entries`` are exact."""
     return (
         observations.select("file_name", clean_text("series_id").alias("series_id"))
         .groupBy("file_name")
-        .agg(F.approx_count_distinct("series_id", relative_error).alias("approx_series"))
+        .agg(F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg("series_id", lg_entries)), F.lit(0)).cast("long").alias("approx_series"))
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from almanac.operators import messages as Q
 from almanac.session import source_name, stable_folder
-from almanac.sources.tables import read_table
+from almanac.sources.tables import read_table, stored_rows
 
 
 def _q(spark, tables_dir):
@@ -39,13 +39,8 @@ def append_quarantine(spark: SparkSession, rows: DataFrame, quarantine: str) ->
 
     Returns the number of rows appended.
     """
-    from pyspark.errors import AnalysisException
-
-    try:
-        existing = spark.read.parquet(quarantine).select("message_id")
-        fresh = rows.join(existing, "message_id", "left_anti")
-    except AnalysisException:
-        fresh = rows
+    existing = stored_rows(spark, quarantine, "message_id string")
+    fresh = rows.join(existing, "message_id", "left_anti")
     staged = fresh.persist()
     try:
         n = staged.count()
@@ -58,10 +53,8 @@ def append_quarantine(spark: SparkSession, rows: DataFrame, quarantine: str) ->
 
 def dead_letter_quarantine(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
     """Set aside invalid and over-delivered messages in the quarantine table and
-    return this input's quarantined messages as stored."""
+    return this input's quarantined messages with their attempts so far."""
     rows = Q.dead_letters(_q(spark, tables_dir))
     path = quarantine or stable_folder(spark, f"quarantine/{source_name(tables_dir)}")
     append_quarantine(spark, rows, path)
-    return spark.read.parquet(path).join(rows.select("message_id"), "message_id", "left_semi").select(
-        "message_id", "body", "reason", "attempts"
-    )
+    return rows.select("message_id", "body", "reason", "attempts")

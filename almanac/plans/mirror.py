@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from almanac.operators import listings as L
 from almanac.operators import mirror as M
 from almanac.session import job_folder
-from almanac.sinks.manifest import write_manifest_version
+from almanac.sinks.manifest import latest_manifest_path, read_latest_manifest, write_manifest_version
 from almanac.sinks.objects import delete_objects, write_objects
 from almanac.sinks.tables import write_table
 from almanac.sources.tables import read_table
@@ -159,12 +159,18 @@ def apply_sync(
 def incremental_mirror_sync(
     spark: SparkSession, tables_dir: str, target: str | None = None, run_at: dt.datetime = DEFAULT_RUN_AT
 ) -> DataFrame:
-    """Sync the mirror from this run's listings and downloads; returns url, action, new_hash."""
+    """Sync the mirror from this run's listings and downloads; returns url, action, new_hash.
+
+    A mirror at ``target`` that was synced before continues from its own latest manifest;
+    the stored manifest table is the starting point of a new one.
+    """
     folder = target or job_folder(spark, "mirror_sync")
+    started = latest_manifest_path(f"{folder}/manifest") is not None
+    manifest = read_latest_manifest(spark, f"{folder}/manifest") if started else _t(spark, tables_dir, "mirror_manifest")
     result = apply_sync(
         spark,
         _t(spark, tables_dir, "dir_listings"),
-        _t(spark, tables_dir, "mirror_manifest"),
+        manifest,
         _t(spark, tables_dir, "file_fetches"),
         mirror_root=f"{folder}/objects",
         manifest_root=f"{folder}/manifest",
@@ -185,7 +191,7 @@ def apply_reload(
     to_write = plan.where(F.col("written")).select("fetch_id", "object_key").join(file_fetches.select("fetch_id", "content"), "fetch_id")
     write_table(write_objects(to_write, mirror_root), f"{work}/written")
     status = spark.read.parquet(f"{work}/written").select("object_key", F.col("ok").alias("write_ok"))
-    settled = plan.join(status, "object_key", "left").select(
+    settled = plan.join(status.dropDuplicates(["object_key"]), "object_key", "left").select(
         "url", "object_key",
         (F.col("written") & F.coalesce(F.col("write_ok"), F.lit(False))).alias("written"),
         "content_hash",

@@ -41,14 +41,15 @@ class FetchSettings:
     ``user_agent`` and ``contact`` identify the client to the server (sent as the
     ``User-Agent`` and ``From`` headers); ``referer`` is sent when given.
     ``concurrency`` requests run at once within each task, since fetching waits
-    on the network rather than the CPU.
+    on the network rather than the CPU. Files of any size are fetched unless
+    ``max_bytes`` sets a limit.
     """
 
     user_agent: str = "almanac-mirror/0.1"
     contact: str | None = None
     referer: str | None = None
     timeout_s: float = 30.0
-    max_bytes: int = 512 * 1024 * 1024
+    max_bytes: int | None = None
     retries: int = 2
     backoff_s: float = 0.5
     concurrency: int = 8
@@ -63,16 +64,16 @@ class FetchSettings:
 
 
 # An opener takes (url, headers, timeout_s, max_bytes) and returns (status, content, error).
-Opener = Callable[[str, dict, float, int], tuple[int, bytes | None, str | None]]
+Opener = Callable[[str, dict, float, "int | None"], tuple[int, bytes | None, str | None]]
 
 
-def urllib_opener(url: str, headers: dict, timeout_s: float, max_bytes: int) -> tuple[int, bytes | None, str | None]:
+def urllib_opener(url: str, headers: dict, timeout_s: float, max_bytes: int | None) -> tuple[int, bytes | None, str | None]:
     """GET ``url``; statuses 400-599 are failures without content."""
     request = urllib.request.Request(url, headers=headers, method="GET")
     try:
         with urllib.request.urlopen(request, timeout=timeout_s) as response:
-            body = response.read(max_bytes + 1)
-            if len(body) > max_bytes:
+            body = response.read() if max_bytes is None else response.read(max_bytes + 1)
+            if max_bytes is not None and len(body) > max_bytes:
                 return response.status, None, f"larger than {max_bytes} bytes"
             return response.status, body, None
     except urllib.error.HTTPError as exc:

@@ -50,6 +50,15 @@ def anchor_hrefs(html: str | None) -> list[str]:
     return parser.hrefs
 
 
+def resolve(base: str, href: str) -> str:
+    """``href`` resolved against ``base``; a malformed one stays as written, which no
+    safety rule lets pass."""
+    try:
+        return urljoin(base, href)
+    except ValueError:
+        return href
+
+
 LINK_TYPE = ArrayType(StructType([StructField("href", StringType()), StructField("url", StringType())]))
 
 
@@ -58,7 +67,7 @@ def page_links(base_url: pd.Series, html: pd.Series) -> pd.Series:
     """Per page: every anchor's href and its resolution against the page URL."""
     out = []
     for base, page in zip(base_url, html):
-        out.append([{"href": h, "url": urljoin(base, h)} for h in anchor_hrefs(page)])
+        out.append([{"href": h, "url": resolve(base, h)} for h in anchor_hrefs(page)])
     return pd.Series(out)
 
 

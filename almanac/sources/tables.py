@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Declared schemas of the raw tables: the reader never infers types.
@@ -27,34 +28,24 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-# Small code lists: read as they are, since they are broadcast or joined whole.
-REFERENCE_TABLES = {"period_codes"}
-
-
-def spread_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """``df`` spread round-robin over the session's cores when its scan has fewer
-    input splits than cores, so the per-row parsing and cleaning after the scan
-    runs on every core instead of the few tasks the files allow (a file written
-    as one row group is one split, whatever its size).
-
-    A large table has many more splits than there are cores and is returned
-    unchanged, so at scale this adds no shuffle. Filters and column selection
-    still reach the parquet scan below the spread.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one named table with its declared schema (column pruning and filter
     pushdown reach the parquet scan)."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    df = reader.parquet(table_path(tables_dir, name))
-    return df if name in REFERENCE_TABLES else spread_scan(spark, df)
+    return reader.parquet(table_path(tables_dir, name))
+
+
+def stored_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows stored at ``path``, none if nothing has been written there yet. Any other
+    fault in reading them is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from almanac.operators.ordered import running_max
 from almanac.operators import population as P
 from almanac.operators import reports as R
 from almanac.operators.series import SERIES_COLUMNS, series_rows
+from almanac.sources.tables import stored_rows
 from almanac.streaming.state import (
     read_latest_version,
     read_version_before,
@@ -219,8 +220,9 @@ class ReportsOnArrival:
     quarantine row. Deliveries are kept per (message_id, receive_count).
 
     Writes per batch, in order: bundles (by run id = message id, replacing only
-    those runs), quarantine rows, then the message statuses, which are the commit
-    point: a replayed batch finds its messages already decided and adds nothing.
+    those runs), quarantine rows, then the message statuses. A replayed batch writes
+    the same rows in the same places; messages that earlier batches decided stay as
+    they are.
     """
 
     STATUS_SCHEMA = "message_id string, status string, error string, batch bigint"
@@ -237,11 +239,9 @@ class ReportsOnArrival:
         messages = deliveries.groupBy("message_id").agg(F.max("body").alias("body"))
         decoded = Q.decode(messages)
         status_path = f"{self.root}/statuses"
-        try:
-            seen = spark.read.schema(self.STATUS_SCHEMA).parquet(status_path).select("message_id")
-            fresh = decoded.join(seen, "message_id", "left_anti")
-        except Exception:
-            fresh = decoded
+        # A replayed batch decides its own messages again, with the same outcome.
+        seen = stored_rows(spark, status_path, self.STATUS_SCHEMA).where(F.col("batch") != batch_id)
+        fresh = decoded.join(seen.select("message_id"), "message_id", "left_anti")
         fresh = fresh.select(
             "message_id", "body", F.when(F.col("valid"), "processed").otherwise("quarantined").alias("status")
         ).persist()

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.sources.tables import spread_scan
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -49,12 +47,9 @@ def upsert_partitions(
         return []
     merged = batch
     if _exists(spark, table):
-        try:
-            stored = spark.read.parquet(table).where(F.col(partition_col).isin(touched))
-            kept = stored.join(batch.select(*keys), keys, "left_anti")
-            merged = kept.unionByName(batch)
-        except AnalysisException:
-            merged = batch
+        stored = spark.read.parquet(table).where(F.col(partition_col).isin(touched))
+        kept = stored.join(batch.select(*keys), keys, "left_anti")
+        merged = kept.unionByName(batch)
     merged.write.mode("overwrite").parquet(staging)
     # Rebalancing on the partition column writes about one file per partition value
     # instead of one per task and value; adaptive execution still splits a value
@@ -113,14 +108,8 @@ def run_to_end(stream: DataFrame, handler, checkpoint: str, name: str | None = N
     """Process everything available now in micro-batches, then stop.
 
     The checkpoint records finished batches; a later call resumes after them.
-    Each micro-batch is spread over the session's cores when it has fewer input
-    splits than cores (see ``spread_scan``), as a batch read from one large file is.
     """
-
-    def spread_handler(batch: DataFrame, batch_id: int) -> None:
-        handler(spread_scan(batch.sparkSession, batch), batch_id)
-
-    writer = stream.writeStream.foreachBatch(spread_handler).option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: handler(batch, batch_id)).option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if name:
         writer = writer.queryName(name)
     writer.start().awaitTermination()
