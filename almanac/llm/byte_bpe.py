@@ -6,6 +6,9 @@ Near a cut the tokens of a chunk can differ from those of the whole text; the te
 the last word end before a cut and the first one after it is therefore encoded again. At a
 word end followed by white space both encodings agree: no token crosses it, whatever stands
 around it. A chunk without such a place is joined to its neighbours first.
+
+A text of a single chunk is complete once the chunk is encoded. Only the parts of longer
+texts move a second time, to be joined.
 """
 
 from __future__ import annotations
@@ -31,7 +34,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 SPECIAL = {"<|endoftext|>": 50256}
 
 # A cut depends on this many bytes before it; one place in CHUNK_BYTES is one.
-SEEN_BYTES, CHUNK_BYTES = 16, 4096
+SEEN_BYTES, CHUNK_BYTES = 16, 16384
 
 ASCII_WORD = np.array([chr(c).isalnum() and c < 128 for c in range(256)])
 
@@ -83,7 +86,17 @@ def _key(data: bytes) -> bytes:
     return hashlib.blake2b(data, digest_size=16).digest()
 
 
-ENCODED = pa.struct([("head", pa.binary()), ("ids", pa.binary()), ("tail", pa.binary())])
+PLACED = pa.schema(
+    [
+        ("text_key", pa.binary()),
+        ("doc_id", pa.int64()),
+        ("copies", pa.int64()),
+        ("place", pa.int32()),
+        ("head", pa.binary()),
+        ("ids", pa.binary()),
+        ("tail", pa.binary()),
+    ]
+)
 
 
 NAMES = ["text_key", "doc_id", "copies", "ids"]
@@ -108,34 +121,42 @@ def encode_texts(docs: DataFrame, ranks: str) -> tuple[DataFrame, DataFrame]:
                     [part["doc_id"], pa.array(texts, pa.binary()), pa.array(keys, pa.list_(pa.binary()))], ["doc_id", "text_key", "chunk_keys"]
                 )
 
-    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import zstandard
+    def chunks(of_long_texts: bool):
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            import zstandard
 
-        packer = zstandard.ZstdCompressor(level=6)
-        for batch in batches:
-            for part in slices(batch, "text", 1 << 20):
-                own = {_key(c): c for text in text_chunks(part["text"]) for c in text}
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(own, pa.binary()), pa.array(map(packer.compress, own.values()), pa.binary())], ["chunk_key", "packed"]
-                )
+            packer, sent = zstandard.ZstdCompressor(level=6), set()
+            for batch in batches:
+                for part in slices(batch, "text", 1 << 20):
+                    new = {_key(c): c for text in text_chunks(part["text"]) if (len(text) > 1) == of_long_texts for c in text}
+                    new = {key: packer.compress(c) for key, c in new.items() if key not in sent}
+                    sent |= new.keys()
+                    yield pa.RecordBatch.from_arrays([pa.array(new, pa.binary()), pa.array(new.values(), pa.binary())], ["chunk_key", "packed"])
 
-    @F.arrow_udf("struct<head:binary,ids:binary,tail:binary>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return cut
+
+    def encode_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Encode each chunk when its text comes, and pass the result to all places after it."""
         import zstandard
 
         encoding, packer, unpacker = load_encoding(vocabulary), zstandard.ZstdCompressor(level=6), zstandard.ZstdDecompressor()
+        known, encoded = None, ()
         for batch in batches:
-            rows = []
-            for packed in batch:
-                chunk = unpacker.decompress(packed.as_py())
-                agreed = agreed_range(chunk)
-                if agreed is None:
-                    rows.append({"head": chunk, "ids": None, "tail": b""})
-                    continue
-                a, b = agreed
-                ids = encoding.encode(chunk[a:b].decode(), allowed_special="all")
-                rows.append({"head": chunk[:a], "ids": packer.compress(np.array(ids, np.uint16).tobytes()), "tail": chunk[b:]})
-            yield pa.array(rows, ENCODED)
+            out = []
+            for row in batch.to_pylist():
+                if row["packed"] is None:
+                    out.append((row["text_key"], row["doc_id"], row["copies"], row["place"], *encoded))
+                elif row["chunk_key"] != known:
+                    known, chunk = row["chunk_key"], unpacker.decompress(row["packed"])
+                    agreed = agreed_range(chunk)
+                    if agreed is None:
+                        encoded = chunk, None, b""
+                        continue
+                    a, b = agreed
+                    ids = np.array(encoding.encode(chunk[a:b].decode(), allowed_special="all"), np.uint16)
+                    encoded = chunk[:a], packer.compress(ids.tobytes()), chunk[b:]
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*out, strict=True), PLACED, strict=True)], schema=PLACED)
 
     def join_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
@@ -173,11 +194,19 @@ def encode_texts(docs: DataFrame, ranks: str) -> tuple[DataFrame, DataFrame]:
     distinct = staged(
         rows.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("chunk_keys").alias("chunk_keys")), "distinct-texts"
     )
-    dictionary = texts.select("text").mapInArrow(chunks, "chunk_key binary, packed binary").groupBy("chunk_key").agg(F.first("packed").alias("packed"))
-    dictionary = dictionary.select("chunk_key", encode("packed").alias("encoded")).select("chunk_key", "encoded.*")
-    parts = distinct.select("text_key", "doc_id", "copies", F.posexplode("chunk_keys").alias("place", "chunk_key"))
-    parts = parts.join(dictionary, "chunk_key").drop("chunk_key").repartition("text_key").sortWithinPartitions("text_key", "place")
-    return rows.drop("chunk_keys"), parts.mapInArrow(join_chunks, "text_key binary, doc_id bigint, copies bigint, ids array<int>")
+    places = distinct.select("text_key", "doc_id", "copies", F.size("chunk_keys").alias("n"), F.posexplode("chunk_keys").alias("place", "chunk_key"))
+
+    def encoded(of_long_texts: bool) -> DataFrame:
+        wanted = places.where(F.col("n") > 1 if of_long_texts else F.col("n") == 1).drop("n")
+        cut = texts.select("text").mapInArrow(chunks(of_long_texts), "chunk_key binary, packed binary")
+        together = cut.unionByName(wanted, allowMissingColumns=True).repartition("chunk_key")
+        return together.sortWithinPartitions("chunk_key", F.col("packed").isNull()).mapInArrow(
+            encode_chunks, "text_key binary, doc_id bigint, copies bigint, place int, head binary, ids binary, tail binary"
+        )
+
+    result = "text_key binary, doc_id bigint, copies bigint, ids array<int>"
+    long = encoded(True).repartition("text_key").sortWithinPartitions("text_key", "place").mapInArrow(join_chunks, result)
+    return rows.drop("chunk_keys"), encoded(False).mapInArrow(join_chunks, result).union(long)
 
 
 def decode_ids(ids: Column, ranks: str) -> Column:
@@ -188,7 +217,20 @@ def decode_ids(ids: Column, ranks: str) -> Column:
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = load_encoding(vocabulary)
+        tokens = [encoding.decode_single_token_bytes(i) if i < encoding.n_vocab else b"" for i in range(encoding.n_vocab)]
+        lengths = np.array([len(t) for t in tokens])
+        starts, table = np.cumsum(lengths) - lengths, np.frombuffer(b"".join(tokens), np.uint8)
+
+        def texts(lists: pa.Array) -> pa.Array:
+            ids, heads = lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy())])
+            ends = np.concatenate([[0], np.cumsum(lengths[ids])])
+            data = table[np.arange(ends[-1]) + np.repeat(starts[ids] - ends[:-1], lengths[ids])].tobytes()
+            edges = ends[heads]
+            found = [data[a:b].decode("utf-8", "replace") for a, b in zip(edges[:-1], edges[1:], strict=True)]
+            return pa.array(found, pa.string(), mask=np.asarray(lists.is_null()))
+
         for batch in batches:
-            yield pa.array([None if x.as_py() is None else encoding.decode(x.as_py()) for x in batch], pa.string())
+            parts = [texts(batch.slice(at, 200)) for at in range(0, len(batch), 200)]
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return decode(ids)

@@ -26,8 +26,9 @@ ship_with_tasks(__name__)
 
 TREES, DEPTH = 40, 8
 
-# Candidate groups with more words than this are compared block by block.
-BLOCK_WORDS = 400_000
+# Candidate groups larger than this are compared block by block. A document counts as many
+# shingles more than it has, so that blocks of short documents stay small as well.
+BLOCK_SHINGLES, EACH = 200_000, 200
 
 _rng = np.random.default_rng(20240611)
 MULTIPLY = _rng.integers(0, 1 << 32, TREES * DEPTH, dtype=np.uint32) | np.uint32(1)
@@ -181,7 +182,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, re
     blocks = staged(
         candidates.join(copies.select("first_id", "size"), F.col("node") == F.col("first_id"))
         .groupBy("component")
-        .agg(F.ceil(F.sum("size") / BLOCK_WORDS).cast("int").alias("blocks")),
+        .agg(F.ceil(F.sum(F.col("size") + EACH) / BLOCK_SHINGLES).cast("int").alias("blocks")),
         "candidate-blocks",
     )
     # In a group of several blocks, each document meets every block once.

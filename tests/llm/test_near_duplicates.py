@@ -46,7 +46,7 @@ def test_matches_brute_force(documents):
 def test_groups_over_several_blocks(documents, monkeypatch):
     from almanac.llm import near_duplicates as module
 
-    monkeypatch.setattr(module, "BLOCK_WORDS", 1000)
+    monkeypatch.setattr(module, "BLOCK_SHINGLES", 4000)
     words = [f"w{i}" for i in range(200)]
     rows = [(i, " ".join([*words[:i], "x", *words[i + 1 :]])) for i in range(60)]
     assert result(near_duplicates(documents(rows))) == brute_force(rows)
