@@ -55,12 +55,14 @@ class WordTokens:
         """Ids of each word; many words go in one text, with a special token between them."""
         plain = [i for i, w in enumerate(words) if self.break_text and self.break_text not in w]
         out: list[np.ndarray] = [None] * len(words)
-        for at in range(0, len(plain), 256):
-            some = plain[at : at + 256]
-            ids = np.array(self.tokenizer.encode(self.break_text.join(words[i] for i in some), add_special_tokens=False).ids, np.int32)
-            breaks = np.flatnonzero(ids == self.break_id)
-            for i, part in zip(some, np.split(ids, breaks), strict=True):
-                out[i] = part[part != self.break_id]
+        groups = [plain[at : at + 256] for at in range(0, len(plain), 256)]
+        for at in range(0, len(groups), 64):
+            joined = [self.break_text.join(words[i] for i in some) for some in groups[at : at + 64]]
+            for some, encoded in zip(groups[at : at + 64], self.tokenizer.encode_batch_fast(joined, add_special_tokens=False), strict=True):
+                ids = np.array(encoded.ids, np.int32)
+                parts = np.split(ids, np.flatnonzero(ids == self.break_id))
+                for i, part in zip(some, parts, strict=True):
+                    out[i] = part[part != self.break_id]
         for i, word in enumerate(words):
             if out[i] is None:
                 out[i] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.int32)
