@@ -162,9 +162,8 @@ def detect_languages(text: Column, model: LanguageModel, penalty: float = SWITCH
         lower, script = _letters()
         # A script that no language uses leaves all of them as candidates.
         barred = np.where(model.scripts | ~model.scripts.any(1, keepdims=True), 0, -1e6).astype(np.float32)
-        limit = max(1 << 20, (32 << 20) // max(4, len(model.languages)))
         for batch in batches:
-            done = [one(part["text"], lower, script, barred) for part in slices(pa.RecordBatch.from_arrays([batch], ["text"]), "text", limit)]
+            done = [one(part["text"], lower, script, barred) for part in slices(pa.RecordBatch.from_arrays([batch], ["text"]), "text")]
             yield pa.concat_arrays(done) if done else pa.array([], type=SPANNED)
 
     def one(texts: pa.Array, lower: np.ndarray, script: np.ndarray, barred: np.ndarray) -> pa.Array:
