@@ -11,8 +11,16 @@ _ARRAY_START = r"^[ \t\r\n]*\["
 
 
 def parse(text: Column | str) -> Column:
-    """Variant of a JSON text, null when it is not valid JSON."""
-    return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
+    """Variant of a JSON text, null when it is not one JSON value from start to end.
+
+    Spark's parser stops after the first value and ignores what follows. The text is
+    therefore parsed as the first item of an array whose second item is the text's hash:
+    the hash is found there only if the text is exactly one value.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    mark = F.xxhash64(t)
+    both = F.try_parse_json(F.concat(F.lit("["), t, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(get(both, "$[1]", "bigint") == mark, get(both, "$[0]", "variant"))
 
 
 def is_object_text(text: Column | str, doc: Column) -> Column:

@@ -65,9 +65,10 @@ def parse_decimal_double(text: Column | str) -> Column:
 def thousandths(value: Column | str) -> Column:
     """A value with at most three decimals as an exact count of thousandths.
 
-    Sums of these longs are exact, so equal decimal totals compare equal.
+    Sums of these whole decimals are exact, so equal decimal totals compare equal. They
+    hold values of up to 25 digits before the point; a longer one has no count (null).
     """
-    return F.rint(_col(value) * F.lit(1000)).cast("long")
+    return F.rint(_col(value) * F.lit(1000)).try_cast("decimal(28,0)")
 
 
 def from_thousandths(total: Column | str) -> Column:

@@ -5,7 +5,7 @@
 * series with population: one series' values joined to the population of each year.
 
 Totals are exact: values carry at most three decimals and are summed as whole
-thousandths (longs), so equal decimal totals tie exactly.
+thousandths, so equal decimal totals tie exactly.
 """
 
 from __future__ import annotations
@@ -52,7 +52,7 @@ def pick_best_year(sums: DataFrame, empty_as_zero: bool = False) -> DataFrame:
     WindowGroupLimit before the shuffle, so only one candidate per series and
     partition is exchanged.
     """
-    total = F.coalesce(F.col("total_milli"), F.lit(0).cast("long")) if empty_as_zero else F.col("total_milli")
+    total = F.coalesce(F.col("total_milli"), F.lit(0)) if empty_as_zero else F.col("total_milli")
     ranked = sums.select("series_id", "year", total.alias("rank_total"))
     w = Window.partitionBy("series_id").orderBy(F.col("rank_total").desc_nulls_last(), F.col("year").asc())
     return (

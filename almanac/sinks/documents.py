@@ -1,43 +1,62 @@
 """Snapshot envelope documents.
 
 An envelope wraps an API response unchanged:
-``{"metadata": {"source", "fetched_at", "record_count"}, "data": <payload>}``,
-written as indented JSON. The payload is re-serialised by Python's ``json``
-module, which keeps member order and number spelling (``316128839.0`` stays as
-written), something Spark's JSON functions do not guarantee.
+``{"metadata": {"source", "fetched_at", "record_count"}, "data": <payload>}``.
+The payload's own text is put into the envelope, so numbers keep their spelling
+(``1.50``, ``1e3``, decimals of any length) and members their order.
 """
 
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from almanac._shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+SPACE = re.compile(r"[ \t\r\n]*")
+
 
 def envelope(payload_text: str, source: str | None, fetched_at: str, record_count: int) -> str:
-    payload = json.loads(payload_text)
-    doc = {"metadata": {"source": source, "fetched_at": fetched_at, "record_count": int(record_count)}, "data": payload}
-    return json.dumps(doc, indent=2)
+    metadata = {"source": source, "fetched_at": fetched_at, "record_count": int(record_count)}
+    return f'{{"metadata": {json.dumps(metadata)},\n"data": {payload_text}}}'
+
+
+def members(text: str) -> dict[str, str]:
+    """The text of each member's value in a JSON object; no members for any other value."""
+    decoder = json.JSONDecoder(parse_int=str, parse_float=str)
+    skip = lambda at: SPACE.match(text, at).end()
+    found, at = {}, skip(0)
+    if text[at : at + 1] != "{":
+        return found
+    at = skip(at + 1)
+    while text[at] != "}":
+        name, at = decoder.raw_decode(text, at)
+        start = skip(skip(at) + 1)
+        _, at = decoder.raw_decode(text, start)
+        found[name] = text[start:at]
+        at = skip(at)
+        if text[at] == ",":
+            at = skip(at + 1)
+    return found
 
 
 def payload_of(body: str) -> str:
     """The API response held by a stored body: ``data`` of an envelope, else the body."""
-    doc = json.loads(body)
-    if isinstance(doc, dict) and "metadata" in doc:
-        return json.dumps(doc.get("data"))
-    return body
+    found = members(body)
+    return found.get("data", "null") if "metadata" in found else body
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def envelope_text(payload: pd.Series, source: pd.Series, fetched_at: pd.Series, record_count: pd.Series) -> pd.Series:
     return pd.Series([envelope(p, s, f, c) for p, s, f, c in zip(payload, source, fetched_at, record_count)])
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def payload_text(body: pd.Series) -> pd.Series:
     return pd.Series([payload_of(b) for b in body])
