@@ -8,6 +8,8 @@ their metadata without the ids.
 
 from __future__ import annotations
 
+import os
+import string
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -40,33 +42,66 @@ class WordTokens:
     """Token ids of words, each distinct word encoded once.
 
     No token of the vocabulary crosses white space, so the ids of a text are those of its
-    words. Words are told apart by a 64-bit hash.
+    words. If the vocabulary marks word ends, it does so after every run of letters and of
+    punctuation. Words are told apart by a 64-bit hash.
     """
 
     def __init__(self, tokenizer, end_id: int):
         self.tokenizer = tokenizer
         special = next((t for t in tokenizer.get_added_tokens_decoder().items() if t[1].special), None)
         self.break_id, self.break_text = (special[0], special[1].content) if special else (None, None)
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        self.closing = np.zeros(tokenizer.get_vocab_size(), bool)  # tokens that end a run of letters or punctuation
+        if suffix:
+            self.closing[[i for token, i in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
         self.hashes = np.zeros(0, np.uint64)  # sorted
         self.starts = self.lengths = np.zeros(0, np.int64)
         self.ids = np.array([end_id], np.int32)
 
-    def _encode(self, words: list[str]) -> list[np.ndarray]:
-        """Ids of each word; many words go in one text, with a special token between them."""
-        plain = [i for i, w in enumerate(words) if self.break_text and self.break_text not in w]
-        out: list[np.ndarray] = [None] * len(words)
-        groups = [plain[at : at + 256] for at in range(0, len(plain), 256)]
+    def _encode_joined(self, words: list[str], some: list[int], separator: str) -> Iterator[tuple[list[int], np.ndarray]]:
+        """Ids of ``some`` of the words, many at a time in one text."""
+        groups = [some[at : at + 256] for at in range(0, len(some), 256)]
         for at in range(0, len(groups), 64):
-            joined = [self.break_text.join(words[i] for i in some) for some in groups[at : at + 64]]
-            for some, encoded in zip(groups[at : at + 64], self.tokenizer.encode_batch_fast(joined, add_special_tokens=False), strict=True):
-                ids = np.array(encoded.ids, np.int32)
-                parts = np.split(ids, np.flatnonzero(ids == self.break_id))
-                for i, part in zip(some, parts, strict=True):
-                    out[i] = part[part != self.break_id]
-        for i, word in enumerate(words):
-            if out[i] is None:
-                out[i] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.int32)
-        return out
+            joined = [separator.join(words[i] for i in group) for group in groups[at : at + 64]]
+            encoded = self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)
+            for group, found in zip(groups[at : at + 64], encoded, strict=True):
+                yield group, np.array(found.ids, np.int32)
+
+    @staticmethod
+    def _runs(word: str) -> int:
+        """1 for letters, 2 for letters with punctuation after them, 0 for any other word."""
+        stem = word.rstrip(string.punctuation)
+        return (1 if stem == word else 2) if stem.isalpha() else 0
+
+    def _encode(self, words: list[str]) -> tuple[list[int], np.ndarray, np.ndarray]:
+        """The order in which the words were encoded, their ids, and how many each has."""
+        order, ids, lengths, others = [], [], [], []
+        runs_of = [self._runs(w) for w in words] if self.closing.any() else []
+        for runs in (1, 2):
+            for group, found in self._encode_joined(words, [i for i, n in enumerate(runs_of) if n == runs], " "):
+                ends = np.flatnonzero(self.closing[found]) + 1
+                # Each run has a closing token at least, so with as many as runs each has one.
+                if len(ends) == runs * len(group):
+                    order += group
+                    ids.append(found)
+                    lengths.append(np.diff(ends[runs - 1 :: runs], prepend=0))
+                else:
+                    others += group
+        done = {*order, *others}
+        others += [i for i in range(len(words)) if i not in done]
+        plain = [i for i in others if self.break_text and self.break_text not in words[i]]
+        for group, found in self._encode_joined(words, plain, self.break_text):
+            breaks = np.flatnonzero(found == self.break_id)
+            order += group
+            ids.append(np.delete(found, breaks))
+            lengths.append(np.diff(breaks, prepend=-1, append=len(found)) - 1)
+        done = {*order}
+        for i in others:
+            if i not in done:
+                order.append(i)
+                ids.append(np.array(self.tokenizer.encode(words[i], add_special_tokens=False).ids, np.int32))
+                lengths.append(np.array([len(ids[-1])]))
+        return order, np.concatenate(ids), np.concatenate(lengths)
 
     def learn(self, words: Words) -> None:
         hashes, where = np.unique(words.hashes, return_index=True)
@@ -78,11 +113,11 @@ class WordTokens:
         if not len(hashes):
             return
         raw = words.data.tobytes()
-        new = self._encode([raw[a:b].decode() for a, b in zip(words.starts[where], words.ends[where], strict=True)])
-        lengths = np.array([len(x) for x in new])
+        new = [raw[a:b].decode() for a, b in zip(words.starts[where].tolist(), words.ends[where].tolist(), strict=True)]
+        encoded, ids, lengths = self._encode(new)
         starts = len(self.ids) + np.cumsum(lengths) - lengths
-        self.ids = np.concatenate([self.ids, *new])
-        order = np.argsort(merged := np.concatenate([self.hashes, hashes]), kind="stable")
+        self.ids = np.concatenate([self.ids, ids])
+        order = np.argsort(merged := np.concatenate([self.hashes, hashes[encoded]]), kind="stable")
         self.hashes = merged[order]
         self.starts = np.concatenate([self.starts, starts])[order]
         self.lengths = np.concatenate([self.lengths, lengths])[order]
@@ -109,6 +144,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
     vocabulary = Path(tokenizer_file).read_text()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use all cores already
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(vocabulary)

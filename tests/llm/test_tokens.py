@@ -14,6 +14,7 @@ from almanac.llm.token_files import read_token_files, write_token_files
 ODD_TEXTS = [
     None, "", " ", "  \n\t x  y ", "it's we'll DON'T", "<|endoftext|>", "a<|endoftext|>b <|startoftext|>c", "é ü ß 漢字かな交じり文 emoji 👩‍👩‍👧", "x" * 30000,
     "word " * 9000, "   wide　space", "line\r\nbreak\x0b\x0c", "é combining ́mark", "123 4567 8,9.0 ... !!??", "ΑΣ ΣΑΣ İI",
+    "İzmir, क़लम ﬁne Ǆ! stop. (x) it's, ª² 한글, e\u0301e. " + " ".join(f"{a}{b}{c}" for a in "xyzé" for b in "abcdefgh" for c in ("", ".", "!?", "'s", "İ")),
 ]
 
 
