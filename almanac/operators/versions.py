@@ -15,18 +15,22 @@ def _micros(ts) -> "F.Column":
     return F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
 
 
-def version_retention(object_versions: DataFrame, as_of: dt.datetime, retention_days: int = RETENTION_DAYS) -> DataFrame:
-    """Every version with the time it was superseded (the next version's write
-    time) and whether it has expired: superseded at least ``retention_days`` days
-    before ``as_of``. The current version never expires."""
+def _with_expiry(object_versions: DataFrame, as_of: dt.datetime, retention_days: int) -> DataFrame:
+    """All columns of the versions, with ``superseded_at`` and ``expired``."""
     w = Window.partitionBy("object_key").orderBy("written_at", "version_id")
-    superseded = F.lead("written_at").over(w)
     limit = F.lit(retention_days * 86_400 * 1_000_000).cast("long")
-    with_next = object_versions.withColumn("superseded_at", superseded)
     expired = F.col("superseded_at").isNotNull() & (
         _micros("superseded_at") + limit <= _micros(F.lit(as_of).cast("timestamp"))
     )
-    return with_next.select("object_key", "version_id", "written_at", "superseded_at", expired.alias("expired"))
+    return object_versions.withColumn("superseded_at", F.lead("written_at").over(w)).withColumn("expired", expired)
+
+
+def version_retention(object_versions: DataFrame, as_of: dt.datetime, retention_days: int = RETENTION_DAYS) -> DataFrame:
+    """Every version with the time it was superseded (the next version's write
+    time) and whether it has expired: superseded at least ``retention_days`` days
+    before ``as_of``. The current version never expires."""
+    flagged = _with_expiry(object_versions, as_of, retention_days)
+    return flagged.select("object_key", "version_id", "written_at", "superseded_at", "expired")
 
 
 def _last_version(versions: DataFrame, count: bool = False) -> DataFrame:
@@ -58,9 +62,7 @@ def directory_of_key(key: "F.Column") -> "F.Column":
 
 def storage_by_directory(object_versions: DataFrame, as_of: dt.datetime, retention_days: int = RETENTION_DAYS) -> DataFrame:
     """Bytes per directory: live objects and bytes, retained and expired superseded bytes."""
-    flagged = version_retention(object_versions, as_of, retention_days).join(
-        object_versions.select("version_id", "size_bytes", "delete_marker"), "version_id"
-    )
+    flagged = _with_expiry(object_versions, as_of, retention_days)
     current = F.col("superseded_at").isNull()
     live = current & ~F.col("delete_marker")
     size = F.col("size_bytes")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-
 def _exists(spark: SparkSession, path: str) -> bool:
     from almanac.sinks.objects import _filesystem
     from pyarrow import fs
@@ -16,14 +15,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _remove_own_folder(path: str) -> None:
-    """Delete a staging folder this job created earlier in the same batch."""
+    """Delete a staging folder this job created earlier in the same batch.
+
+    The completion marker goes first, so a folder deleted in part never counts as complete.
+    """
     from almanac.sinks.objects import _filesystem
 
     filesystem, base = _filesystem(path)
-    try:
-        filesystem.delete_dir(base)
-    except FileNotFoundError:
-        pass
+    for remove, target in ((filesystem.delete_file, f"{base}/_SUCCESS"), (filesystem.delete_dir, base)):
+        try:
+            remove(target)
+        except FileNotFoundError:
+            pass
 
 
 def upsert_partitions(
@@ -41,16 +44,21 @@ def upsert_partitions(
     it, so replaying a batch leaves the table unchanged. The merged partitions are
     staged first, because a partition cannot be read and overwritten by the same
     write. Returns the touched partition values (at most the number of partitions).
+
+    ``staging`` names the batch. If a run stopped while it overwrote partitions, its
+    complete staging folder still holds their rows, and the replay writes those again.
     """
     touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
     if not touched:
         return []
-    merged = batch
-    if _exists(spark, table):
-        stored = spark.read.parquet(table).where(F.col(partition_col).isin(touched))
-        kept = stored.join(batch.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(batch)
-    merged.write.mode("overwrite").parquet(staging)
+    interrupted = _exists(spark, f"{staging}/_SUCCESS")
+    if not interrupted:
+        merged = batch
+        if _exists(spark, table):
+            stored = spark.read.parquet(table).where(F.col(partition_col).isin(touched))
+            kept = stored.join(batch.select(*keys), keys, "left_anti")
+            merged = kept.unionByName(batch)
+        merged.write.mode("overwrite").parquet(staging)
     # Rebalancing on the partition column writes about one file per partition value
     # instead of one per task and value; adaptive execution still splits a value
     # that holds too many rows for one task.
@@ -62,7 +70,8 @@ def upsert_partitions(
         .partitionBy(partition_col)
         .parquet(table)
     )
-    _remove_own_folder(staging)
+    if not interrupted:
+        _remove_own_folder(staging)
     return touched
 
 

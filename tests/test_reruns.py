@@ -5,10 +5,13 @@ All pages, downloads and messages here are made up for the tests.
 
 import datetime as dt
 
+import pytest
+
 from almanac.operators import mirror as M
 from almanac.operators.listings import listed_links, unsafe_listing_links
 from almanac.plans.mirror import apply_reload, incremental_mirror_sync
 from almanac.sources.tables import SCHEMAS
+from almanac.streaming import state as stored_state
 from almanac.streaming.jobs import ReportsOnArrival
 
 NOW = dt.datetime(2024, 12, 31, tzinfo=dt.timezone.utc)
@@ -61,6 +64,31 @@ def test_replayed_batch_leaves_reports_unchanged(spark, workdir):
     assert state() == before
 
 
+def test_replay_restores_rows_lost_while_partitions_were_overwritten(spark, workdir, monkeypatch):
+    table = f"{workdir}/table"
+
+    def rows(*values):
+        return spark.createDataFrame(list(values), "id int, value string, bucket int")
+
+    def upsert(batch, number):
+        stored_state.upsert_partitions(spark, batch, table, ["id"], "bucket", f"{workdir}/staging/batch={number}")
+
+    def stop(path):
+        raise InterruptedError(path)
+
+    upsert(rows((1, "old", 0), (2, "old", 0), (3, "old", 1)), 0)
+    with monkeypatch.context() as patched:
+        patched.setattr(stored_state, "_remove_own_folder", stop)
+        with pytest.raises(InterruptedError):
+            upsert(rows((2, "new", 0)), 1)
+    # What a stop between removing and replacing a partition leaves behind.
+    rows((3, "old", 1)).write.mode("overwrite").partitionBy("bucket").parquet(table)
+    upsert(rows((2, "new", 0)), 1)
+    upsert(rows((4, "new", 0)), 2)
+    found = sorted((r["id"], r["value"]) for r in spark.read.parquet(table).collect())
+    assert found == [(1, "old"), (2, "new"), (3, "old"), (4, "new")]
+
+
 def test_latest_attempt_counts(spark):
     url = "http://files.example/a/x.txt"
     rows = [(1, url, NOW, 200, b"old", None), (2, url, NOW + dt.timedelta(seconds=1), 500, None, "HTTP 500")]
