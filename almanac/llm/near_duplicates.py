@@ -194,11 +194,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, re
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches, ["component", "x", "y"]):
+            parts = group["part"].to_numpy()
+            # Beside a block without documents, the other one has no pairs but its own, which count at x = y.
+            if group["x"][0].as_py() < group["y"][0].as_py() and parts.min() == parts.max():
+                continue
             sets = []
             for _, texts in decompressed(group.combine_chunks().to_batches()[0], "packed"):
                 grams, first = shingles(split_words(texts), words)
                 sets += [np.unique(own) for own in np.split(grams, first[1:-1])]
-            similar = _compare(sets, group["part"].to_numpy(), similarity)
+            similar = _compare(sets, parts, similarity)
             doc, copies_of = group["doc_id"].to_numpy(), group["copies"].to_numpy()
             label = doc.copy()
             while True:

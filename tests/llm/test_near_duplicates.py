@@ -52,6 +52,17 @@ def test_groups_over_several_blocks(documents, monkeypatch):
     assert result(near_duplicates(documents(rows))) == brute_force(rows)
 
 
+def test_more_blocks_than_documents(documents, monkeypatch):
+    from almanac.llm import near_duplicates as module
+
+    monkeypatch.setattr(module, "BLOCK_SHINGLES", 150)
+    rows = []
+    for group in range(20):
+        words = [f"g{group}w{i}" for i in range(200)]
+        rows += [(len(rows) + i, " ".join([*words[:i], "x", *words[i + 1 :]])) for i in range(2 + group % 2)]
+    assert result(near_duplicates(documents(rows))) == brute_force(rows)
+
+
 def test_empty_table(documents):
     assert near_duplicates(documents([])).collect() == []
 
