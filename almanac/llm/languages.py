@@ -152,7 +152,9 @@ def detect_languages(text: Column, model: LanguageModel, penalty: float = SWITCH
 
     ``lang`` is the language that holds most letters, ``score`` its share of them, and
     ``spans`` the stretches of one language in order, as character positions of their first
-    letter and of the end of their last word. A text that is null or has no letter is
+    letter and of the end of their last word. Letters of a script that no language uses lower
+    the score: they count in the whole but for no language, so a text in such a script alone
+    gets some language with score 0. A text that is null or has no letter is
     ``und`` with score 0 and no spans, as is every text if the model has no language.
     """
     languages = pa.array([*model.languages, UNDETERMINED])
@@ -179,10 +181,12 @@ def detect_languages(text: Column, model: LanguageModel, penalty: float = SWITCH
             scores[:, lang] = np.add.reduceat(column, gaps)[::2]
         path = _best_path(scores + barred[words.script], words.first, penalty)
         of_text = np.repeat(np.arange(n), np.diff(words.first))
-        letters = np.bincount(of_text * k + path, (words.ends - words.starts), n * k).reshape(n, k)
+        length = words.ends - words.starts
+        letters = np.bincount(of_text * k + path, length, n * k).reshape(n, k)
+        known = np.bincount(of_text * k + path, length * model.scripts.any(1)[words.script], n * k).reshape(n, k)
         whole = letters.sum(1)
-        lang = np.where(whole > 0, letters.argmax(1), k)
-        score = letters.max(1) / np.maximum(1, whole)
+        lang = np.where(whole > 0, np.where(known.any(1), known.argmax(1), letters.argmax(1)), k)
+        score = known.max(1) / np.maximum(1, whole)
         opens = np.ones(len(path), bool)
         opens[1:] = (path[1:] != path[:-1]) | (of_text[1:] != of_text[:-1])
         head = np.flatnonzero(opens)

@@ -34,6 +34,16 @@ def test_spans_of_mixed_and_odd_texts(documents):
     assert documents([(1, "a")]).select(detect_languages(F.col("text"), nothing).alias("x")).first()["x"]["lang"] == "und"
 
 
+def test_scripts_that_no_language_uses_lower_the_score(documents):
+    model = train_languages(documents([(1, ENGLISH, "en", None), (2, GERMAN, "de", None), (3, RUSSIAN, "ru", None)]))
+    texts = ["καλημέρα σε όλους", f"{ENGLISH} καλημέρα", "the weather καλημέρα καλημέρα καλημέρα"]
+    df = documents(list(enumerate(texts))).select("doc_id", detect_languages(F.col("text"), model).alias("x")).orderBy("doc_id")
+    greek, english, mixed = [r["x"] for r in df.collect()]
+    assert greek["score"] == 0 and greek["lang"] in ("en", "de", "ru")
+    assert english["lang"] == "en" and 0.9 < english["score"] < 1
+    assert mixed["lang"] == "en" and mixed["score"] == pytest.approx(10 / 34)
+
+
 def test_neutral_group_mentions_stay_clean(spark):
     # Made-up texts: insults mark the toxic ones, which also name one group more often.
     rng, rows = random.Random(2), []

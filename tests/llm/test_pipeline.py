@@ -1,6 +1,6 @@
 """The whole pipeline over the smallest tables."""
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, keep_languages, run
 
 
 def test_pipeline_encodes_what_the_stages_keep(spark, data_dir):
@@ -8,3 +8,10 @@ def test_pipeline_encodes_what_the_stages_keep(spark, data_dir):
     assert len(STAGES) == 5 and len(found) > 500
     assert all(r["copies"] >= 1 and r["ids"] for r in found)
     assert len({r["doc_id"] for r in found}) == len(found)
+
+
+def test_texts_in_unknown_scripts_are_dropped(spark, documents):
+    rows = [(i, "everyone went outside with their friends", "en", None) for i in range(20)]
+    rows += [(20, "καλημέρα σε όλους", None, None), (21, "12 - 3", None, None)]
+    kept = keep_languages(spark, documents(rows), "").collect()
+    assert {r["doc_id"] for r in kept} == set(range(20))
