@@ -22,7 +22,7 @@ from almanac.llm.repeated_passages import repeated_passages
 from almanac.llm.source_mix import mix_sources
 from almanac.llm.staging import staged
 from almanac.llm.token_files import ids_checksum, read_token_files, write_token_files
-from almanac.llm.toxicity import toxicity_scores, train_toxicity
+from almanac.llm.toxicity import text_key, toxicity_scores, train_toxicity
 from almanac.session import job_folder
 
 SOURCE_WEIGHTS = [1, 2, 3]
@@ -53,7 +53,7 @@ def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of each document from a classifier fitted on the labelled ones."""
     docs = documents(spark, tables_dir)
     labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet").select("doc_id", "toxic")
-    model = train_toxicity(docs.where(~held_out()).join(labels, "doc_id"))
+    model = train_toxicity(docs.where(~held_out()).withColumn("text_key", text_key()).join(labels, "doc_id"))
     scored = docs.select("doc_id", held_out().alias("held_out"), toxicity_scores(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

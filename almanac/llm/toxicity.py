@@ -68,6 +68,11 @@ def _counterfactual(text: str, terms: tuple[tuple[str, ...], ...]) -> str | None
     return swapped if n else None
 
 
+def text_key() -> Column:
+    """The hash of ``text`` by which training texts are counted and chosen."""
+    return F.xxhash64("text", F.lit(11))
+
+
 def train_toxicity(
     labelled: DataFrame,
     max_texts: int = 10_000,
@@ -77,13 +82,16 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit the classifier on ``labelled`` (text, toxic: 0 or 1).
 
-    About ``max_texts`` rows at most are used, chosen by a hash of their text; rows without
-    text or label teach nothing, and without any usable row every score is 0.5. ``fairness``
+    About ``max_texts`` different texts at most are used, chosen by their hash, each with the
+    weight of all rows that have it; rows without text or label teach nothing, and without
+    any usable row every score is 0.5. A table made by a join can bring ``text_key()`` as the
+    column text_key from before it, so that counting moves no texts. ``fairness``
     weighs the penalty for score changes between a text and its counterfactual.
     """
-    labelled = labelled.where("text is not null and toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
-    share = min(1.0, max_texts / max(1, labelled.count()))
-    chosen = labelled.where(F.pmod(F.xxhash64("text", F.lit(11)), F.lit(1_000_000)) < int(share * 1_000_000))
+    key = F.col("text_key") if "text_key" in labelled.columns else text_key().alias("text_key")
+    labelled = labelled.where("text is not null and toxic in (0, 1)").select("text", key, F.col("toxic").cast("int").alias("toxic"))
+    share = min(1.0, max_texts / max(1, labelled.select("text_key").distinct().count()))
+    chosen = labelled.where(F.pmod("text_key", F.lit(1_000_000)) < int(share * 1_000_000)).groupBy("text", "toxic").agg(F.count("*").alias("copies"))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def distinct(texts: pa.Array) -> list[np.ndarray]:
@@ -98,18 +106,19 @@ def train_toxicity(
                 yield pa.RecordBatch.from_arrays(
                     [
                         part["toxic"],
+                        part["copies"],
                         pa.array(distinct(part["text"]), pa.list_(pa.int32())),
                         pa.array([x if t else None for t, x in zip(swapped, other, strict=True)], pa.list_(pa.int32())),
                     ],
-                    ["toxic", "features", "swapped"],
+                    ["toxic", "copies", "features", "swapped"],
                 )
 
-    rows = chosen.mapInArrow(features, "toxic int, features array<int>, swapped array<int>").toArrow()
+    rows = chosen.mapInArrow(features, "toxic int, copies bigint, features array<int>, swapped array<int>").toArrow()
     return _fit(rows, max_features, fairness)
 
 
 def _fit(rows: pa.Table, max_features: int, fairness: float) -> ToxicityModel:
-    y = rows["toxic"].to_numpy().astype(float)
+    y, copies = (rows[name].to_numpy().astype(float) for name in ("toxic", "copies"))
     untrained = ToxicityModel(np.zeros(BUCKETS, np.int16), np.zeros(1, np.float32), 0.0)
     if not len(y):
         return untrained
@@ -120,9 +129,9 @@ def _fit(rows: pa.Table, max_features: int, fairness: float) -> ToxicityModel:
         return np.repeat(np.arange(len(y)), lengths), column.flatten().to_numpy()
 
     doc, feature = flat("features")
-    toxic = np.bincount(feature, y[doc], BUCKETS)
-    clean = np.bincount(feature, 1 - y[doc], BUCKETS)
-    ratio = np.log((toxic + 0.5) / (y.sum() + 1)) - np.log((clean + 0.5) / ((1 - y).sum() + 1))
+    toxic = np.bincount(feature, (copies * y)[doc], BUCKETS)
+    clean = np.bincount(feature, (copies * (1 - y))[doc], BUCKETS)
+    ratio = np.log((toxic + 0.5) / (copies @ y + 1)) - np.log((clean + 0.5) / (copies @ (1 - y) + 1))
     seen = toxic + clean
     strength = np.where(seen >= 3, np.abs(ratio) * np.sqrt(seen), 0)
     best = np.argsort(-strength, kind="stable")[:max_features]
@@ -140,13 +149,14 @@ def _fit(rows: pa.Table, max_features: int, fairness: float) -> ToxicityModel:
     has_other = np.asarray(rows["swapped"].combine_chunks().is_valid())
     total = lambda v, docs, features: np.bincount(docs, (v * scale)[features], len(y))
     v, bias, step_v, step_b = np.full(len(scale), 0.05), 0.0, np.full(len(scale), 1e-3), 1e-3
+    weight = copies / copies.sum()
     logistic = lambda z: 1 / (1 + np.exp(-np.clip(z, -30, 30)))
     for _ in range(300):
         z = bias + total(v, d, f)
         p = logistic(z)
-        error = (p - y) / len(y)
+        error = (p - y) * weight
         q = np.where(has_other, logistic(bias + total(v, swapped_doc, g)), p)
-        gap = 2 * fairness * (p - q) / len(y)
+        gap = 2 * fairness * (p - q) * weight
         own = error + gap * p * (1 - p)
         other = -gap * q * (1 - q)
         slope = scale * (np.bincount(f, own[d], len(scale)) + np.bincount(g, other[swapped_doc], len(scale))) + 1e-5 * v

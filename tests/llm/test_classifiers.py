@@ -69,3 +69,19 @@ def test_neutral_group_mentions_stay_clean(spark):
 def test_nothing_to_learn_from(spark):
     model = train_toxicity(spark.createDataFrame([("a", None), (None, 1)], "text string, toxic int"))
     assert spark.createDataFrame([("a",)], "text string").select(toxicity_scores(F.col("text"), model)).first()[0] == pytest.approx(0.5)
+
+
+def test_equal_texts_are_one_weighted_example(spark, monkeypatch):
+    from almanac.llm import toxicity as module
+
+    # Made-up texts; one of them makes up a third of the rows.
+    rows = [(f"w{i % 7} w{i % 11} {'blorg' if i % 3 == 0 else 'w'} w{i}", int(i % 3 == 0)) for i in range(200)]
+    rows += [("w1 women blorg", 1)] * 80 + [("w1 women blorg", 0)] * 20
+    fitted, fit = [], module._fit
+    monkeypatch.setattr(module, "_fit", lambda examples, *rest: fitted.append(examples) or fit(examples, *rest))
+    model = train_toxicity(spark.createDataFrame(rows, "text string, toxic int"), max_texts=201)
+    examples = fitted[0]
+    assert len(examples) == 202 and sum(examples["copies"].to_pylist()) == 300
+    each = [i for i, n in enumerate(examples["copies"].to_pylist()) for _ in range(n)]
+    spread = examples.take(each).set_column(1, "copies", [[1] * len(each)])
+    assert fit(spread, 8_192, 50.0).weights == pytest.approx(model.weights, abs=1e-3)
