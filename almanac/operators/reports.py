@@ -5,12 +5,13 @@
 * series with population: one series' values joined to the population of each year.
 
 Totals are exact: values carry at most three decimals and are summed as whole
-thousandths, so equal decimal totals tie exactly.
+thousandths, so equal decimal totals tie exactly. Only a year that holds a value too long
+for that is summed in doubles.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almanac.functions.text import clean_text, from_thousandths, thousandths, whole_number_text
@@ -22,8 +23,9 @@ SERIES_REPORT_COLUMNS = ["series_id", "year", "period", "value"]
 
 
 def yearly_sums(observations: DataFrame, periods: list[str] | None = None) -> DataFrame:
-    """Per series and year: ``total_milli`` (exact thousandths, null when every value
-    is null), ``total`` (as double) and ``lines`` (rows summed, nulls included).
+    """Per series and year: ``total`` (double, null when every value is null),
+    ``total_milli`` (the same in exact thousandths, null when a value is too long for them)
+    and ``lines`` (rows summed, nulls included).
 
     Rows are de-duplicated by line, then summed with partial aggregation so only
     one row per (series, year) and map task crosses the shuffle.
@@ -33,11 +35,25 @@ def yearly_sums(observations: DataFrame, periods: list[str] | None = None) -> Da
 
 def sum_rows(rows: DataFrame) -> DataFrame:
     """Yearly totals of already cleaned, de-duplicated rows (see ``yearly_sums``)."""
+    exact = thousandths("value")
     sums = rows.groupBy("series_id", "year").agg(
-        F.sum(thousandths("value")).alias("total_milli"),
+        F.sum(exact).alias("milli"),
+        F.sum("value").alias("rounded"),
+        (F.count(exact) == F.count("value")).alias("all_exact"),
         F.count(F.lit(1)).alias("lines"),
     )
-    return sums.select("series_id", "year", "total_milli", from_thousandths("total_milli").alias("total"), "lines")
+    return sums.select(
+        "series_id",
+        "year",
+        F.when(F.col("all_exact"), F.col("milli")).alias("total_milli"),
+        F.when(F.col("all_exact"), from_thousandths("milli")).otherwise(F.col("rounded")).alias("total"),
+        "lines",
+    )
+
+
+def _rank() -> Column:
+    """What yearly totals are compared by: the total, then its exact thousandths."""
+    return F.when(F.col("total").isNotNull(), F.struct("total", "total_milli"))
 
 
 def yearly_quarter_sums(observations: DataFrame) -> DataFrame:
@@ -52,13 +68,15 @@ def pick_best_year(sums: DataFrame, empty_as_zero: bool = False) -> DataFrame:
     WindowGroupLimit before the shuffle, so only one candidate per series and
     partition is exchanged.
     """
-    total = F.coalesce(F.col("total_milli"), F.lit(0)) if empty_as_zero else F.col("total_milli")
-    ranked = sums.select("series_id", "year", total.alias("rank_total"))
+    if empty_as_zero:
+        empty = F.col("total").isNull()
+        sums = sums.withColumns({"total": F.when(empty, 0.0).otherwise(F.col("total")), "total_milli": F.when(empty, 0).otherwise(F.col("total_milli"))})
+    ranked = sums.select("series_id", "year", _rank().alias("rank_total"))
     w = Window.partitionBy("series_id").orderBy(F.col("rank_total").desc_nulls_last(), F.col("year").asc())
     return (
         ranked.withColumn("rn", F.row_number().over(w))
         .where(F.col("rn") == 1)
-        .select("series_id", "year", from_thousandths("rank_total").alias("value"))
+        .select("series_id", "year", F.col("rank_total.total").alias("value"))
     )
 
 
@@ -79,34 +97,35 @@ def tied_best_years(observations: DataFrame) -> DataFrame:
     the totals are exchanged once by series and the grouping after it reuses that
     partitioning.
     """
-    sums = yearly_sums(observations).where(F.col("total_milli").isNotNull())
+    sums = yearly_sums(observations).where(F.col("total").isNotNull()).withColumn("rank_total", _rank())
     tied = (
-        sums.withColumn("best", F.max("total_milli").over(Window.partitionBy("series_id")))
-        .where(F.col("total_milli") == F.col("best"))
+        sums.withColumn("best", F.max("rank_total").over(Window.partitionBy("series_id")))
+        .where(F.col("rank_total") == F.col("best"))
         .groupBy("series_id")
         .agg(F.array_sort(F.collect_list("year")).alias("years"), F.first("best").alias("best"))
         .where(F.size("years") >= 2)
     )
-    return tied.select("series_id", "years", from_thousandths("best").alias("value"))
+    return tied.select("series_id", "years", F.col("best.total").alias("value"))
 
 
 def series_yearly_change(observations: DataFrame) -> DataFrame:
     """Per series and year with quarterly rows: the total, the previous year present
-    for the series, its total, and the change between them (exact, from thousandths).
+    for the series, its total, and the change between them (from thousandths where both
+    totals have them).
 
     The window runs over one row per (series, year) after the partial aggregation,
     so a series holds one row per year it covers, however many lines it has.
     """
     sums = yearly_sums(observations)
     w = Window.partitionBy("series_id").orderBy("year")
-    previous_milli = F.lag("total_milli").over(w)
+    previous, previous_milli = F.lag("total").over(w), F.lag("total_milli").over(w)
     return sums.select(
         "series_id",
         "year",
         "total",
         F.lag("year").over(w).alias("previous_year"),
-        from_thousandths(previous_milli).alias("previous_total"),
-        from_thousandths(F.col("total_milli") - previous_milli).alias("change"),
+        previous.alias("previous_total"),
+        F.coalesce(from_thousandths(F.col("total_milli") - previous_milli), F.col("total") - previous).alias("change"),
     )
 
 

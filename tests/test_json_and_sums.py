@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from almanac.functions import json as J
 from almanac.functions.text import from_thousandths, thousandths
+from almanac.operators.reports import pick_best_year, sum_rows
 from almanac.sinks.documents import envelope, payload_of
 
 
@@ -38,3 +39,17 @@ def test_envelope_keeps_the_payload_text(payload):
 def test_large_values_add_up(spark):
     rows = spark.createDataFrame([(12345678901234567890.0,), (12345678901234567890.0,), (None,)], "value double")
     assert rows.select(from_thousandths(F.sum(thousandths("value")))).first()[0] == 2 * 12345678901234567890.0
+
+
+def test_values_too_long_for_exact_sums_still_count(spark):
+    rows = spark.createDataFrame(
+        [("a", 2001, 1e30), ("a", 2001, 1.5), ("a", 2002, 3e30), ("a", 2003, 0.1), ("a", 2003, 0.2), ("a", 2004, None), ("b", 2001, -1e30), ("b", 2002, None)],
+        "series_id string, year int, value double",
+    )
+    sums = sum_rows(rows)
+    assert {(r.series_id, r.year): r.total for r in sums.collect()} == {
+        **{("a", 2001): 1e30, ("a", 2002): 3e30, ("a", 2003): 0.3, ("a", 2004): None},
+        **{("b", 2001): -1e30, ("b", 2002): None},
+    }
+    assert {tuple(r) for r in pick_best_year(sums).collect()} == {("a", 2002, 3e30), ("b", 2001, -1e30)}
+    assert {tuple(r) for r in pick_best_year(sums, empty_as_zero=True).collect()} == {("a", 2002, 3e30), ("b", 2002, 0.0)}
