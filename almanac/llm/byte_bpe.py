@@ -34,7 +34,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 SPECIAL = {"<|endoftext|>": 50256}
 
 # A cut depends on this many bytes before it; one place in CHUNK_BYTES is one.
-SEEN_BYTES, CHUNK_BYTES = 16, 16384
+# Most texts have 1 to 2 KB, and must have several chunks to share some with others.
+SEEN_BYTES, CHUNK_BYTES = 16, 512
 
 ASCII_WORD = np.array([chr(c).isalnum() and c < 128 for c in range(256)])
 

@@ -1,14 +1,16 @@
 """Token ids against the tokenizers library, over made-up texts and stored documents."""
 
 import hashlib
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from almanac.llm import queries
-from almanac.llm.byte_bpe import decode_ids, encode_texts
+from almanac.llm.byte_bpe import decode_ids, encode_texts, text_chunks
 from almanac.llm.token_files import read_token_files, write_token_files
 
 ODD_TEXTS = [
@@ -73,3 +75,13 @@ def test_empty_tables(documents, spark, workdir):
     assert read_token_files(spark, f"{workdir}/none").collect() == []
     by_row, texts = encode_texts(documents([]), queries.vocabulary("byte_bpe_50k.tiktoken"))
     assert by_row.collect() == texts.collect() == []
+
+
+def test_texts_of_usual_length_share_chunks():
+    # Made-up texts of about 1,700 bytes; all but the first words are the same in ten of them.
+    rng, texts = random.Random(3), []
+    for _ in range(20):
+        passage = " ".join(f"w{rng.randrange(9999)}" for _ in range(280))
+        texts += [f"text {len(texts) + i} {passage}" for i in range(10)]
+    chunks = [c for own in text_chunks(pa.array(texts)) for c in own]
+    assert sum(map(len, set(chunks))) < 0.6 * sum(map(len, chunks))
