@@ -1,10 +1,10 @@
 """Near-duplicate documents: a similarity join on word shingles with a MinHash forest.
 
 Each text has one signature per tree of the forest. A tree is its signatures in sorted
-order, so texts that share a prefix stand together. Matching starts from whole signatures
-and shortens the prefix until a pair at the wanted similarity meets in some tree with the
-target recall. Texts that meet, directly or through others, form a group of candidates,
-and the exact similarity of all pairs within a group decides.
+order, so texts that share a prefix stand together. The prefix is the longest one at which
+a pair at the wanted similarity meets in some tree with the target recall; from 0.8 on,
+that is the whole signature. Texts that meet, directly or through others, form a group of
+candidates, and the exact similarity of all pairs within a group decides.
 """
 
 from __future__ import annotations
