@@ -23,6 +23,7 @@ from almanac.llm.source_mix import mix_sources
 from almanac.llm.staging import staged
 from almanac.llm.token_files import ids_checksum, read_token_files, write_token_files
 from almanac.llm.toxicity import text_key, toxicity_scores, train_toxicity
+from almanac.llm.vector_codes import codebooks_sha256, compress_vectors
 from almanac.session import job_folder
 
 SOURCE_WEIGHTS = [1, 2, 3]
@@ -111,3 +112,13 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     vectors = spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet")
     return nearest_vectors(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code of four bytes for each vector, its error and that of all vectors with its label."""
+    vectors = spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet")
+    coded, codebooks = compress_vectors(vectors)
+    of_label = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    return coded.join(of_label, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(codebooks_sha256(codebooks)).alias("codebooks_sha256")
+    )
