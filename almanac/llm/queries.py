@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from almanac.llm.balanced_shards import balanced_shards
 from almanac.llm.byte_bpe import decode_ids, encode_texts
 from almanac.llm.chunk_recipes import exact_duplicates
+from almanac.llm.collocations import collocations, top_collocations
 from almanac.llm.languages import detect_languages, train_languages
+from almanac.llm.licenses import license_findings
 from almanac.llm.near_duplicates import near_duplicates
 from almanac.llm.nearest_vectors import nearest_vectors
 from almanac.llm.repeated_passages import repeated_passages
@@ -122,3 +124,26 @@ def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coded.join(of_label, F.col("label").eqNullSafe(F.col("same"))).select(
         "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(codebooks_sha256(codebooks)).alias("codebooks_sha256")
     )
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words attract each other most."""
+    best = top_collocations(collocations(documents(spark, tables_dir), longest=3, least=10), 2000)
+    return best.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that each document names or quotes."""
+    found = documents(spark, tables_dir).select("doc_id", license_findings(F.col("text")).alias("of")).select("doc_id", "of.*")
+    base = F.filter("found", lambda x: x["kind"] == "phrase")
+    labels = lambda x: F.array_join(F.array_sort(F.array_distinct(x["label"])), ",")
+    return found.withColumn("base", base).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min(F.col("base")["word"]).alias("first_word"),
+        F.array_max(F.col("base")["word"]).alias("last_word"),
+        labels(F.col("base")).alias("base_labels"),
+        labels(F.col("found")).alias("labels"),
+        F.coalesce(F.array_max(F.col("found")["score"]), F.lit(0.0)).alias("score"),
+    )
