@@ -24,12 +24,13 @@ from pyspark.sql import functions as F
 
 from almanac._shipping import ship_with_tasks
 from almanac.llm.staging import staged
-from almanac.llm.words import BASE, mixed, slices, split_words
+from almanac.llm.words import BASE, mixed, slices, split_words, text_bytes
 
 ship_with_tasks(__name__)
 
 PIECE_ENDS, SPACES = tuple(b".,;:!?\n\x0b\x0c\r"), (9, 32)
 UNDETERMINED = "und"
+LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 # Bits of the table of frequent phrases (8 MB).
 TABLE_BITS = 1 << 26
@@ -49,7 +50,9 @@ def _language_codes(langs: pa.Array) -> np.ndarray:
 
 def _counted(langs: pa.Array, texts: pa.Array, length: int, frequent: np.ndarray | None) -> pa.RecordBatch:
     """Phrases of ``length`` words in the texts, and for single words each language's total."""
-    words = split_words(pc.ascii_lower(texts.cast(pa.large_string()).fill_null("")), (*PIECE_ENDS, *SPACES))
+    data, heads = text_bytes(texts)
+    lower = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(heads), pa.py_buffer(LOWER[data]))
+    words = split_words(lower, (*PIECE_ENDS, *SPACES))
     sizes = words.ends - words.starts
     table = np.zeros(256, bool)
     table[list(PIECE_ENDS)] = True

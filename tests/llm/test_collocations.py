@@ -55,3 +55,9 @@ def test_small_and_odd_texts(spark, documents, monkeypatch, bits):
     found = module.top_collocations(module.collocations(docs, longest=4), 2000)
     assert {tuple(r) for r in found.select("lang", "rank", "phrase", "a", "l", "r", "n", "score").collect()} == expected([r[1:] for r in rows], 4)
     assert module.collocations(documents([])).collect() == []
+
+
+def test_slices_of_a_batch_with_long_texts(spark, documents):
+    rows = [(i, "Ab cD. " * n, "en") for i, n in enumerate([3, 700_000, 1, 700_000, 5, 2])]
+    found = module.collocations(documents([(*r, None) for r in rows]).coalesce(1)).collect()
+    assert [(r["phrase"], r["a"]) for r in found] == [("ab cd", 1_400_011)]
