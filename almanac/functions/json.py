@@ -56,6 +56,6 @@ def is_object(v: Column) -> Column:
 
 def whole_number(v: Column, path: str, type_: str) -> Column:
     """A member read as an integer type when it is a whole number, or text of one
-    (2014, '2014', 2014.0, '316128839.0'); null for fractions, other text or null."""
+    (2014, '2014', 2014.0, '316128839.0'); null for fractions, other text, true, false or null."""
     d = get(v, path, "decimal(38,10)")
-    return F.when(d == F.floor(d), d.try_cast(type_))
+    return F.when((d == F.floor(d)) & ~get(v, path).isin("true", "false"), d.try_cast(type_))

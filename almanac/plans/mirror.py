@@ -124,25 +124,27 @@ def apply_sync(
     actions = spark.read.parquet(staged)
 
     changed = actions.where(F.col("action").isin("add", "update"))
-    key = F.when(F.col("action") == "add", L.full_key(F.col("url"))).otherwise(F.col("object_key"))
-    to_write = changed.select("fetch_id", key.alias("object_key")).join(
+    outcome_key = F.when(F.col("action").isin("add", "failed") & F.col("object_key").isNull(), L.full_key(F.col("url"))).otherwise(F.col("object_key"))
+    # Urls that lead to one key share its object, which holds the last url's content.
+    shared = changed.select("url", "fetch_id", outcome_key.alias("object_key")).groupBy("object_key").agg(F.max_by("fetch_id", "url").alias("fetch_id"))
+    to_write = shared.join(
         file_fetches.select("fetch_id", "content"), "fetch_id"
     )
     write_table(write_objects(to_write, mirror_root), f"{work}/written")
-    to_delete = actions.where(F.col("action") == "delete").select("object_key")
+    live = actions.where(F.col("action") != "delete").select(outcome_key.alias("object_key"))
+    to_delete = actions.where(F.col("action") == "delete").select("object_key").join(live, "object_key", "left_anti")
     write_table(delete_objects(to_delete, mirror_root), f"{work}/deleted")
 
     written = spark.read.parquet(f"{work}/written").withColumnRenamed("ok", "write_ok")
     deleted = spark.read.parquet(f"{work}/deleted").withColumnRenamed("ok", "delete_ok")
-    outcome_key = F.when(F.col("action") == "add", L.full_key(F.col("url"))).otherwise(F.col("object_key"))
     settled = (
         actions.withColumn("target_key", outcome_key)
-        .join(written.select(F.col("object_key").alias("target_key"), "write_ok"), "target_key", "left")
-        .join(deleted.select(F.col("object_key").alias("target_key"), "delete_ok"), "target_key", "left")
+        .join(written.select(F.col("object_key").alias("target_key"), "write_ok").distinct(), "target_key", "left")
+        .join(deleted.select(F.col("object_key").alias("target_key"), "delete_ok").distinct(), "target_key", "left")
     )
     final_action = (
         F.when(F.col("action").isin("add", "update") & ~F.coalesce(F.col("write_ok"), F.lit(False)), F.lit("failed"))
-        .when((F.col("action") == "delete") & ~F.coalesce(F.col("delete_ok"), F.lit(False)), F.lit("failed"))
+        .when((F.col("action") == "delete") & ~F.coalesce(F.col("delete_ok"), F.lit(True)), F.lit("failed"))
         .otherwise(F.col("action"))
     )
     settled = settled.withColumn("action", final_action).withColumn(
@@ -278,3 +280,18 @@ def sync_replay_over_listings(spark: SparkSession, tables_dir: str, target: str
         spark.read.parquet(links),
         _t(spark, tables_dir, "mirror_manifest"),
     )
+
+
+def load_code_lists(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Entries of the code lists this run downloaded, stored as one lookup table.
+
+    Files that are neither data files nor code lists are stored beside it, under ``others``.
+    """
+    from almanac.sources.delimited import code_list_entries, is_code_list
+
+    folder = target or job_folder(spark, "code_lists")
+    fetches = _t(spark, tables_dir, "file_fetches")
+    latest = M.latest_fetch_outcome(fetches).where(F.col("ok") & ~is_data_file(F.col("url"))).select("fetch_id")
+    files = fetches.join(latest, "fetch_id", "left_semi").select("url", F.decode("content", "UTF-8").alias("text"))
+    write_table(files.where(~is_code_list(F.col("text"))).select("url"), f"{folder}/others")
+    return spark.read.parquet(write_table(code_list_entries(files.where(is_code_list(F.col("text")))), f"{folder}/entries"))

@@ -40,3 +40,27 @@ def parse_data_files(files: DataFrame, key_col: str = "url", content_col: str =
         parse_decimal_double(field("value")).alias("value"),
         field("footnote_codes").alias("footnote_codes"),
     )
+
+
+def is_code_list(text: "F.Column") -> "F.Column":
+    """A text whose first line has two or more tab-separated names."""
+    header = F.split(F.regexp_extract(text, r"\A([^\n]*)", 1), "\t")
+    return F.size(F.filter(header, lambda name: strip(name) != "")) >= 2
+
+
+def code_list_entries(files: DataFrame) -> DataFrame:
+    """One row per line after the header of each code list in ``files`` (url, text).
+
+    Returns url, line_no, list_name (the end of the file's name), code, label and the further
+    fields as ``more``. Fields lose white space at both ends, and empty ones become null.
+    """
+    lines = files.select("url", F.posexplode(F.split("text", r"\r?\n")).alias("at", "line")).where((F.col("at") > 0) & (strip("line") != ""))
+    fields = F.transform(F.split("line", "\t"), lambda x: F.nullif(strip(x), F.lit("")))
+    return lines.withColumn("fields", fields).select(
+        "url",
+        (F.col("at") + 1).cast("long").alias("line_no"),
+        F.regexp_extract("url", r"([^./]*)$", 1).alias("list_name"),
+        F.get("fields", F.lit(0)).alias("code"),
+        F.get("fields", F.lit(1)).alias("label"),
+        F.slice("fields", F.lit(3), F.greatest(F.size("fields") - 2, F.lit(0))).alias("more"),
+    )

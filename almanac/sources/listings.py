@@ -29,6 +29,13 @@ class _AnchorParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.hrefs: list[str] = []
 
+    def parse_marked_section(self, i, report=1):
+        """A section of unknown kind, such as ``<![foo[x]]>``, is a comment up to its '>'."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i, report=0)
+
     def handle_starttag(self, tag, attrs):
         if tag != "a":
             return
