@@ -110,7 +110,7 @@ def file_summary(observations: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_series_per_file(observations: DataFrame, lg_entries: int = 12) -> DataFrame:
+def approx_distinct_series_per_file(observations: DataFrame, lg_entries: int = 14) -> DataFrame:
     """Estimated distinct series per file with a theta sketch: one small sketch per
     file, merged map-side, so no de-duplication shuffle of the lines is needed. Counts up
     to 2 ** ``lg_entries`` are exact."""

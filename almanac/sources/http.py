@@ -3,7 +3,7 @@
 Each task fetches its share of the URLs with ``mapInPandas`` and returns one row
 per URL: when it was fetched, the HTTP status (0 when no response came back), the
 bytes on success and the error otherwise. Requests carry identifying headers, a
-timeout, a size cap and a few retries with back-off for transient failures.
+timeout, an optional size limit and a few retries with back-off for transient failures.
 
 Only ``http`` and ``https`` URLs are fetched, so a link taken from a remote page
 can never make an executor read a local path. Fetching is a side effect that a
