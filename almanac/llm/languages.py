@@ -27,7 +27,7 @@ SCRIPTS = {
     "latin": 0x0000, "greek": 0x0370, "cyrillic": 0x0400, "armenian": 0x0530, "hebrew": 0x0590, "arabic": 0x0600,
     "indic": 0x0900, "thai": 0x0E00, "tibetan": 0x0F00, "georgian": 0x10A0, "hangul jamo": 0x1100, "ethiopic": 0x1200,
     "khmer": 0x1780, "latin extended": 0x1E00, "greek extended": 0x1F00, "kana": 0x3040, "han": 0x3400, "hangul": 0xAC00, "other": 0xD7B0,
-}
+}
 
 BUCKETS = 1 << 16
 SWITCH_PENALTY = 12.0

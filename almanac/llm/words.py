@@ -6,6 +6,7 @@ few machine operations and memory follows the size of the batch given.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -20,8 +21,9 @@ ship_with_tasks(__name__)
 # White space that separates words: tab to carriage return, and space.
 SPACES = (9, 10, 11, 12, 13, 32)
 
-# Bytes hashed at once; words longer than LONG bytes get their own digest.
-BLOCK, LONG = 1 << 18, 1 << 14
+# Bytes hashed at once, and the longest word they may hold. Sums modulo 2 ** 64 can agree for
+# different words from about 1,000 bytes up, so longer words get a digest of their own.
+BLOCK, LONG = 1 << 18, 128
 
 _rng = np.random.default_rng(20240607)
 BYTE_CODES = _rng.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
@@ -78,24 +80,21 @@ UP, DOWN = powers(BASE, BLOCK + LONG), powers(BASE_INVERSE, BLOCK + LONG)
 
 def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hash of each range of ``data``; ranges are in order and don't overlap."""
-    import hashlib
-
     out = np.zeros(len(starts), np.uint64)
-    row = 0
-    while row < len(starts):
+    long = ends - starts > LONG
+    for row in np.flatnonzero(long):
+        word = data[starts[row] : ends[row]].tobytes()
+        out[row] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
+    rows = np.flatnonzero(~long)
+    starts, ends, row = starts[rows], ends[rows], 0
+    while row < len(rows):
         at = starts[row]
-        if ends[row] - at > LONG:
-            out[row] = int.from_bytes(hashlib.blake2b(data[at : ends[row]].tobytes(), digest_size=8).digest(), "little")
-            row += 1
-            continue
         stop = max(row + 1, int(np.searchsorted(ends, at + BLOCK, "right")))
-        long = np.flatnonzero(ends[row:stop] - starts[row:stop] > LONG)
-        stop = row + int(long[0]) if len(long) else stop
         block = data[at : ends[stop - 1]]
         sums = np.zeros(len(block) + 1, np.uint64)
         np.cumsum(BYTE_CODES[block] * DOWN[: len(block)], out=sums[1:])
         a, b = starts[row:stop] - at, ends[row:stop] - at
-        out[row:stop] = mixed((sums[b] - sums[a]) * UP[a] + (b - a).astype(np.uint64))
+        out[rows[row:stop]] = mixed((sums[b] - sums[a]) * UP[a] + (b - a).astype(np.uint64))
         row = stop
     return out
 

@@ -12,12 +12,13 @@ from tokenizers import Tokenizer
 from almanac.llm import queries
 from almanac.llm.byte_bpe import decode_ids, encode_texts, text_chunks
 from almanac.llm.token_files import read_token_files, write_token_files
+from almanac.llm.words import split_words
 
 ODD_TEXTS = [
     None, "", " ", "  \n\t x  y ", "it's we'll DON'T", "<|endoftext|>", "a<|endoftext|>b <|startoftext|>c", "é ü ß 漢字かな交じり文 emoji 👩‍👩‍👧", "x" * 30000,
     "word " * 9000, "   wide　space", "line\r\nbreak\x0b\x0c", "é combining ́mark", "123 4567 8,9.0 ... !!??", "ΑΣ ΣΑΣ İI",
     "İzmir, क़लम ﬁne Ǆ! stop. (x) it's, ª² 한글, e\u0301e. " + " ".join(f"{a}{b}{c}" for a in "xyzé" for b in "abcdefgh" for c in ("", ".", "!?", "'s", "İ")),
-]
+]
 
 
 def tokenizer(name):
@@ -67,7 +68,7 @@ def test_queries_digest_the_library_ids(spark, data_dir, scale):
         sha = lambda s: hashlib.sha256(s.encode()).hexdigest()
         assert tuple(tokens[doc_id][c] for c in ("n_tokens", "ids_sha256", "decoded_sha256")) == (
             len(ids), sha(",".join(map(str, ids))), sha(data.decode(ids, skip_special_tokens=False)),
-        )
+        )
 
 
 def test_empty_tables(documents, spark, workdir):
@@ -77,6 +78,15 @@ def test_empty_tables(documents, spark, workdir):
     assert by_row.collect() == texts.collect() == []
 
 
+def test_long_words_differ_by_their_letters():
+    # Two words of 1,024 letters whose sums agree modulo 2 ** 64: "abba baab ..." and its inverse.
+    word = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    other = word.translate(str.maketrans("ab", "ba"))
+    hashes = split_words(pa.array([f"x {word} {other} y", f"{word} x {other}"])).hashes
+    assert len(set(hashes.tolist())) == 4
+    assert hashes[[0, 1, 2]].tolist() == hashes[[5, 4, 6]].tolist()
+
+
 def test_texts_of_usual_length_share_chunks():
     # Made-up texts of about 1,700 bytes; all but the first words are the same in ten of them.
     rng, texts = random.Random(3), []
