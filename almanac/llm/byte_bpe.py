@@ -1,14 +1,16 @@
 """Byte-level BPE encoding that reuses chunks shared by documents, and decoding.
 
 A rolling hash over the bytes of a text cuts it into chunks wherever the same bytes stand,
-so documents with common passages have common chunks. Each distinct chunk is encoded once.
-Near a cut the tokens of a chunk can differ from those of the whole text; the text between
-the last word end before a cut and the first one after it is therefore encoded again. At a
-word end followed by white space both encodings agree: no token crosses it, whatever stands
-around it. A chunk without such a place is joined to its neighbours first.
-
-A text of a single chunk is complete once the chunk is encoded. Only the parts of longer
-texts move a second time, to be joined.
+so documents with common passages have common chunks. A chunk that stands in several places
+is encoded once, with one of the texts that hold it. Near a cut the tokens of a chunk can
+differ from those of the whole text; the text between the last word end before a cut and the
+first one after it is therefore encoded again. At a word end followed by white space both
+encodings agree: no token crosses it, whatever stands around it. A chunk without such a place
+is joined to its neighbours first.
+
+Chunks are compared by digest before any text moves. Each distinct text then moves once, and
+whatever lies between its common chunks is encoded in one piece. Only texts with common chunks
+need a second step, which brings the pieces together.
 """
 
 from __future__ import annotations
@@ -87,7 +89,28 @@ def _key(data: bytes) -> bytes:
     return hashlib.blake2b(data, digest_size=16).digest()
 
 
-PLACED = pa.schema(
+def own_parts(text: bytes, shared: list[dict]) -> Iterator[tuple[int, bytes | None, bytes]]:
+    """What ``text`` has to encode itself: (place of the first chunk, key, bytes).
+
+    ``shared`` holds the chunks that stand elsewhere too (place, chunk_key, owned). Those that
+    the text owns are parts with a key, those it doesn't are left out, and all chunks between
+    two of them are one part without a key.
+    """
+    [chunks] = text_chunks(pa.array([text.decode()], pa.large_string()))
+    begin = 0
+    for chunk in sorted(shared, key=lambda x: x["place"]):
+        place = chunk["place"]
+        if place > begin:
+            yield begin, None, b"".join(chunks[begin:place])
+        if chunk["owned"]:
+            yield place, chunk["chunk_key"], chunks[place]
+        begin = place + 1
+    if begin < len(chunks):
+        yield begin, None, b"".join(chunks[begin:])
+
+
+PART = "text_key binary, doc_id bigint, copies bigint, place int, head binary, ids binary, tail binary"
+PARTS = pa.schema(
     [
         ("text_key", pa.binary()),
         ("doc_id", pa.int64()),
@@ -96,10 +119,10 @@ PLACED = pa.schema(
         ("head", pa.binary()),
         ("ids", pa.binary()),
         ("tail", pa.binary()),
+        ("chunk_key", pa.binary()),
+        ("whole", pa.bool_()),
     ]
 )
-
-
 NAMES = ["text_key", "doc_id", "copies", "ids"]
 
 
@@ -116,48 +139,48 @@ def encode_texts(docs: DataFrame, ranks: str) -> tuple[DataFrame, DataFrame]:
     def recipes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", 1 << 20):
-                keys = [[_key(c) for c in chunks] for chunks in text_chunks(part["text"])]
-                texts = [_key(b"".join(x)) for x in keys]
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(texts, pa.binary()), pa.array(keys, pa.list_(pa.binary()))], ["doc_id", "text_key", "chunk_keys"]
-                )
-
-    def chunks(of_long_texts: bool):
-        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            import zstandard
-
-            packer, sent = zstandard.ZstdCompressor(level=6), set()
-            for batch in batches:
-                for part in slices(batch, "text", 1 << 20):
-                    new = {_key(c): c for text in text_chunks(part["text"]) if (len(text) > 1) == of_long_texts for c in text}
-                    new = {key: packer.compress(c) for key, c in new.items() if key not in sent}
-                    sent |= new.keys()
-                    yield pa.RecordBatch.from_arrays([pa.array(new, pa.binary()), pa.array(new.values(), pa.binary())], ["chunk_key", "packed"])
-
-        return cut
-
-    def encode_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Encode each chunk when its text comes, and pass the result to all places after it."""
+                chunks = list(text_chunks(part["text"]))
+                texts = pa.array([_key(b"".join(x)) for x in chunks], pa.binary())
+                keys = pa.array([[_key(c) for c in x] for x in chunks], pa.list_(pa.binary()))
+                yield pa.RecordBatch.from_arrays([part["doc_id"], texts, keys], ["doc_id", "text_key", "chunk_keys"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each text of a task once, however many rows have it."""
+        import zstandard
+
+        packer, sent = zstandard.ZstdCompressor(level=6), set()
+        for batch in batches:
+            for part in slices(batch, "text", 1 << 20):
+                new = {_key(text): text for text in map(str.encode, part["text"].to_pylist())}
+                new = {key: packer.compress(text) for key, text in new.items() if key not in sent}
+                sent |= new.keys()
+                yield pa.RecordBatch.from_arrays([pa.array(new, pa.binary()), pa.array(new.values(), pa.binary())], ["text_key", "packed"])
+
+    def encode_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Encode each text when it first comes after the row that says what it shares."""
         import zstandard
 
         encoding, packer, unpacker = load_encoding(vocabulary), zstandard.ZstdCompressor(level=6), zstandard.ZstdDecompressor()
-        known, encoded = None, ()
+
+        def encoded(text: bytes) -> bytes:
+            return packer.compress(np.array(encoding.encode(text.decode(), allowed_special="all"), np.uint16).tobytes())
+
+        wanted = None
         for batch in batches:
             out = []
             for row in batch.to_pylist():
                 if row["packed"] is None:
-                    out.append((row["text_key"], row["doc_id"], row["copies"], row["place"], *encoded))
-                elif row["chunk_key"] != known:
-                    known, chunk = row["chunk_key"], unpacker.decompress(row["packed"])
-                    agreed = agreed_range(chunk)
-                    if agreed is None:
-                        encoded = chunk, None, b""
-                        continue
-                    a, b = agreed
-                    ids = np.array(encoding.encode(chunk[a:b].decode(), allowed_special="all"), np.uint16)
-                    encoded = chunk[:a], packer.compress(ids.tobytes()), chunk[b:]
+                    wanted = row
+                elif wanted:
+                    text, named = unpacker.decompress(row["packed"]), (wanted["text_key"], wanted["doc_id"], wanted["copies"])
+                    if not wanted["shared"]:
+                        out.append((*named, 0, b"", encoded(text), b"", None, True))
+                    for place, key, part in own_parts(text, wanted["shared"]) if wanted["shared"] else ():
+                        a, b = agreed_range(part) or (len(part), None)
+                        out.append((*named, place, part[:a], encoded(part[a:b]) if b else None, part[b:] if b else b"", key, False))
+                    wanted = None
             if out:
-                yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*out, strict=True), PLACED, strict=True)], schema=PLACED)
+                yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*out, strict=True), PARTS, strict=True)], schema=PARTS)
 
     def join_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
@@ -195,19 +218,24 @@ def encode_texts(docs: DataFrame, ranks: str) -> tuple[DataFrame, DataFrame]:
     distinct = staged(
         rows.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("chunk_keys").alias("chunk_keys")), "distinct-texts"
     )
-    places = distinct.select("text_key", "doc_id", "copies", F.size("chunk_keys").alias("n"), F.posexplode("chunk_keys").alias("place", "chunk_key"))
-
-    def encoded(of_long_texts: bool) -> DataFrame:
-        wanted = places.where(F.col("n") > 1 if of_long_texts else F.col("n") == 1).drop("n")
-        cut = texts.select("text").mapInArrow(chunks(of_long_texts), "chunk_key binary, packed binary")
-        together = cut.unionByName(wanted, allowMissingColumns=True).repartition("chunk_key")
-        return together.sortWithinPartitions("chunk_key", F.col("packed").isNull()).mapInArrow(
-            encode_chunks, "text_key binary, doc_id bigint, copies bigint, place int, head binary, ids binary, tail binary"
-        )
-
-    result = "text_key binary, doc_id bigint, copies bigint, ids array<int>"
-    long = encoded(True).repartition("text_key").sortWithinPartitions("text_key", "place").mapInArrow(join_chunks, result)
-    return rows.drop("chunk_keys"), encoded(False).mapInArrow(join_chunks, result).union(long)
+    named = distinct.drop("chunk_keys")
+    places = distinct.select(*named.columns, F.posexplode("chunk_keys").alias("place", "chunk_key"))
+    here = F.struct("text_key", "place")
+    common = places.groupBy("chunk_key").agg(F.count("*").alias("n"), F.min(here).alias("owner")).where("n > 1").drop("n")
+    shared = staged(places.join(common, "chunk_key").withColumn("owned", F.col("owner") == here).drop("owner"), "shared-chunks")
+
+    of_text = shared.groupBy("text_key").agg(F.collect_list(F.struct("place", "chunk_key", "owned")).alias("shared"))
+    moved = texts.select("text").mapInArrow(pack, "text_key binary, packed binary")
+    together = moved.unionByName(named.join(of_text, "text_key", "left"), allowMissingColumns=True).repartition("text_key")
+    encoded = together.sortWithinPartitions("text_key", F.col("packed").isNotNull()).mapInArrow(encode_parts, f"{PART}, chunk_key binary, whole boolean")
+    parts = staged(encoded, "encoded-parts")
+
+    owned = parts.where(F.col("chunk_key").isNotNull()).select("chunk_key", "head", "ids", "tail")
+    borrowed = shared.where(~F.col("owned")).join(owned, "chunk_key")
+    columns, result = PARTS.names[:7], "text_key binary, doc_id bigint, copies bigint, ids array<int>"
+    several = parts.where(~F.col("whole")).select(columns).union(borrowed.select(columns))
+    joined = several.repartition("text_key").sortWithinPartitions("text_key", "place").mapInArrow(join_chunks, result)
+    return rows.drop("chunk_keys"), parts.where("whole").select(columns).mapInArrow(join_chunks, result).union(joined)
 
 
 def decode_ids(ids: Column, ranks: str) -> Column:
