@@ -175,7 +175,11 @@ def encode_texts(docs: DataFrame, ranks: str) -> tuple[DataFrame, DataFrame]:
                     text, named = unpacker.decompress(row["packed"]), (wanted["text_key"], wanted["doc_id"], wanted["copies"])
                     if not wanted["shared"]:
                         out.append((*named, 0, b"", encoded(text), b"", None, True))
-                    for place, key, part in own_parts(text, wanted["shared"]) if wanted["shared"] else ():
+                        wanted = None
+                        continue
+                    # A row of its own names the text, as chunks from elsewhere don't know it.
+                    out.append((*named, -1, b"", None, b"", None, False))
+                    for place, key, part in own_parts(text, wanted["shared"]):
                         a, b = agreed_range(part) or (len(part), None)
                         out.append((*named, place, part[:a], encoded(part[a:b]) if b else None, part[b:] if b else b"", key, False))
                     wanted = None
@@ -195,7 +199,7 @@ def encode_texts(docs: DataFrame, ranks: str) -> tuple[DataFrame, DataFrame]:
             lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)]), pa.array(np.concatenate(ids).astype(np.int32)))
             return pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(docs, pa.int64()), pa.array(copies), lists], NAMES)
 
-        text, parts, pending, done, size = None, [], b"", [], 0
+        text, place, parts, pending, done, size = None, None, [], b"", [], 0
         for batch in batches:
             for row in batch.to_pylist():
                 if text is None or row["text_key"] != text[0]:
@@ -206,6 +210,9 @@ def encode_texts(docs: DataFrame, ranks: str) -> tuple[DataFrame, DataFrame]:
                         yield table(done)
                         done, size = [], 0
                     text, parts, pending = (row["text_key"], row["doc_id"], row["copies"]), [], b""
+                elif row["place"] == place:
+                    continue  # two owners of a chunk with equal hashes
+                place = row["place"]
                 pending += row["head"]
                 if row["ids"] is not None:
                     parts += [between(pending), np.frombuffer(unpacker.decompress(row["ids"]), np.uint16)]
@@ -219,8 +226,8 @@ def encode_texts(docs: DataFrame, ranks: str) -> tuple[DataFrame, DataFrame]:
         rows.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("chunk_keys").alias("chunk_keys")), "distinct-texts"
     )
     named = distinct.drop("chunk_keys")
-    places = distinct.select(*named.columns, F.posexplode("chunk_keys").alias("place", "chunk_key"))
-    here = F.struct("text_key", "place")
+    places = distinct.select("text_key", F.posexplode("chunk_keys").alias("place", "chunk_key"))
+    here = F.xxhash64("text_key", "place")
     common = places.groupBy("chunk_key").agg(F.count("*").alias("n"), F.min(here).alias("owner")).where("n > 1").drop("n")
     shared = staged(places.join(common, "chunk_key").withColumn("owned", F.col("owner") == here).drop("owner"), "shared-chunks")
 
@@ -231,9 +238,9 @@ def encode_texts(docs: DataFrame, ranks: str) -> tuple[DataFrame, DataFrame]:
     parts = staged(encoded, "encoded-parts")
 
     owned = parts.where(F.col("chunk_key").isNotNull()).select("chunk_key", "head", "ids", "tail")
-    borrowed = shared.where(~F.col("owned")).join(owned, "chunk_key")
+    borrowed = shared.where(~F.col("owned")).join(owned, "chunk_key").drop("chunk_key")
     columns, result = PARTS.names[:7], "text_key binary, doc_id bigint, copies bigint, ids array<int>"
-    several = parts.where(~F.col("whole")).select(columns).union(borrowed.select(columns))
+    several = parts.where(~F.col("whole")).select(columns).unionByName(borrowed.drop("owned"), allowMissingColumns=True)
     joined = several.repartition("text_key").sortWithinPartitions("text_key", "place").mapInArrow(join_chunks, result)
     return rows.drop("chunk_keys"), parts.where("whole").select(columns).mapInArrow(join_chunks, result).union(joined)
 

@@ -22,7 +22,6 @@ from almanac.llm.near_duplicates import near_duplicates
 from almanac.llm.nearest_vectors import nearest_vectors
 from almanac.llm.repeated_passages import repeated_passages
 from almanac.llm.source_mix import mix_sources
-from almanac.llm.staging import staged
 from almanac.llm.token_files import ids_checksum, read_token_files, write_token_files
 from almanac.llm.toxicity import text_key, toxicity_scores, train_toxicity
 from almanac.llm.vector_codes import codebooks_sha256, compress_vectors
@@ -104,10 +103,11 @@ def byte_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     digests = texts.select(
         "text_key",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        F.unhex(F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256)).alias("ids_sha256"),
+        F.unhex(F.sha2(decode_ids(F.col("ids"), ranks), 256)).alias("decoded_sha256"),
     )
-    return rows.join(staged(digests, "token-digests"), "text_key").drop("text_key")
+    hexed = [F.lower(F.hex(c)).alias(c) for c in ("ids_sha256", "decoded_sha256")]
+    return rows.join(digests, "text_key").select("doc_id", "n_tokens", *hexed)
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
