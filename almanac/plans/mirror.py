@@ -8,14 +8,16 @@ the manifest is replaced once, as a new version, after all object changes.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.operators import listings as L
 from almanac.operators import mirror as M
+from almanac.operators import sync_history as H
 from almanac.session import job_folder
-from almanac.sinks.manifest import latest_manifest_path, read_latest_manifest, write_manifest_version
+from almanac.sinks.manifest import latest_manifest_path, manifest_paths, read_latest_manifest, write_manifest_version
 from almanac.sinks.objects import delete_objects, write_objects
 from almanac.sinks.tables import write_table
 from almanac.sources.tables import read_table
@@ -295,3 +297,42 @@ def load_code_lists(spark: SparkSession, tables_dir: str, target: str | None = N
     files = fetches.join(latest, "fetch_id", "left_semi").select("url", F.decode("content", "UTF-8").alias("text"))
     write_table(files.where(~is_code_list(F.col("text"))).select("url"), f"{folder}/others")
     return spark.read.parquet(write_table(code_list_entries(files.where(is_code_list(F.col("text")))), f"{folder}/entries"))
+
+
+def stored_sync_versions(spark: SparkSession, root: str) -> DataFrame:
+    """All complete manifest versions that ``apply_daily_syncs`` stored below ``root``."""
+    paths = manifest_paths(root)
+    return spark.read.schema(H.VERSION_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], H.VERSION_SCHEMA)
+
+
+def apply_daily_syncs(spark: SparkSession, listed: DataFrame, root: str) -> int:
+    """Run every sync that is due and store a manifest version for each; returns the steps taken.
+
+    ``listed`` (base_url, run_date, url, new_hash) should be a stored table, as each step reads
+    it. Runs of one directory follow each other, so a step takes the next run of all directories
+    at once: a daily call needs one step, however many directories there are. A folder left
+    without its success marker is ignored, and the runs in it are due again.
+    """
+    before = stored_sync_versions(spark, root)
+    last_runs = before.groupBy("base_url").agg(F.max("run_date").alias("last_date"))
+    runs = spark.read.parquet(write_table(H.numbered_runs(listed, last_runs), f"{root}/due/{uuid.uuid4().hex}"))
+    steps = runs.agg(F.max("run_no")).first()[0] or 0
+    before = before.join(last_runs.withColumnRenamed("last_date", "run_date"), ["base_url", "run_date"], "left_semi")
+    for step in range(1, steps + 1):
+        now = listed.join(runs.where(F.col("run_no") == step).drop("run_no"), ["base_url", "run_date"])
+        path = write_manifest_version(H.next_versions(before, now), root, dt.datetime.now(dt.timezone.utc))
+        before = spark.read.schema(H.VERSION_SCHEMA).parquet(path)
+    return steps
+
+
+def mirror_sync_history(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Actions and manifest size of each directory's daily sync, read from the stored versions.
+
+    A history at ``target`` is continued: only days after its last run are synced.
+    """
+    folder = target or job_folder(spark, "sync_history")
+    hashes = H.hashes_by_day(_t(spark, tables_dir, "past_fetches"), _t(spark, tables_dir, "file_fetches"))
+    listed = H.listed_by_day(_t(spark, tables_dir, "dir_listings")).join(hashes, ["run_date", "url"], "left")
+    stored = spark.read.parquet(write_table(listed, f"{folder}/listed/{uuid.uuid4().hex}"))
+    apply_daily_syncs(spark, stored, f"{folder}/manifest")
+    return H.run_counts(stored_sync_versions(spark, f"{folder}/manifest"))
