@@ -70,5 +70,5 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
-    kept = exact_duplicates(docs.select("doc_id", "text")).where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    kept = exact_duplicates(docs.select("doc_id", "text")).where("kept").select("doc_id")
+    return docs.alias("all").join(kept.alias("kept"), F.col("all.doc_id").eqNullSafe(F.col("kept.doc_id")), "left_semi")

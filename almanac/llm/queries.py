@@ -53,7 +53,7 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of each document from a classifier fitted on the labelled ones."""
-    docs = documents(spark, tables_dir)
+    docs = documents(spark, tables_dir).select("doc_id", "text")
     labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet").select("doc_id", "toxic")
     model = train_toxicity(docs.where(~held_out()).withColumn("text_key", text_key()).join(labels, "doc_id"))
     scored = docs.select("doc_id", held_out().alias("held_out"), toxicity_scores(F.col("text"), model).alias("score"))

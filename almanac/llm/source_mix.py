@@ -138,5 +138,6 @@ def repeat_by_mix(docs: DataFrame, weights: list[int], most_copies: int = 3, see
     """The rows of ``docs`` with all their columns, each as often as the mix takes it."""
     taken = mix_sources(docs.select("doc_id", "text", "source"), weights, most_copies, seed)
     copies = taken.groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("mix_copies")).where("mix_copies > 0")
-    joined = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("mixed_id")))
-    return joined.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), "mix_copies"))).select(*docs.columns)
+    rows = docs.select("doc_id", F.struct("*").alias("row"))  # in one column, so that no name of theirs can clash
+    joined = rows.join(copies, F.col("doc_id").eqNullSafe(F.col("mixed_id")))
+    return joined.select("row", F.explode(F.sequence(F.lit(1), "mix_copies"))).select("row.*")
