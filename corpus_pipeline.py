@@ -24,9 +24,9 @@ MAIN_LANGUAGE_SHARE = 0.4
 def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents mainly in one known language; null, empty and letterless texts go."""
     found = detect_languages(F.col("text"), train_languages(docs.where(~held_out())))
-    judged = docs.withColumn("found_language", found)
-    kept = (F.col("found_language.lang") != UNDETERMINED) & (F.col("found_language.score") >= MAIN_LANGUAGE_SHARE)
-    return judged.where(kept).select(*docs.columns)
+    judged = docs.select(F.struct("*").alias("row"), found.alias("found"))
+    kept = (F.col("found.lang") != UNDETERMINED) & (F.col("found.score") >= MAIN_LANGUAGE_SHARE)
+    return judged.where(kept).select("row.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
