@@ -34,4 +34,5 @@ def parse_utc(text: Column | str) -> Column:
 
 def utc_date(ts: Column | str) -> Column:
     """The UTC calendar date of an instant."""
-    return F.to_date(utc_wall_clock(ts))
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(c) / 86_400_000_000).cast("int"))

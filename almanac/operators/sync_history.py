@@ -8,10 +8,11 @@ counts of any run can therefore be read from its version alone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from almanac.functions.text import md5_hex
+from almanac.functions.time import utc_date
 from almanac.operators.listings import full_key, page_file_links
 
 VERSION_SCHEMA = (
@@ -21,11 +22,6 @@ VERSION_SCHEMA = (
 COUNTS = {"added": "add", "updated": "update", "deleted": "delete", "unchanged": "unchanged", "failed": "failed"}
 
 
-def utc_date(moment: Column) -> Column:
-    """The UTC date of a timestamp, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86400).cast("int"))
-
-
 def listed_by_day(dir_listings: DataFrame) -> DataFrame:
     """Files listed by each directory's last successful page of a day: base_url, run_date, url.
 

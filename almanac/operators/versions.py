@@ -73,3 +73,21 @@ def storage_by_directory(object_versions: DataFrame, as_of: dt.datetime, retenti
         F.coalesce(F.sum(F.when(~current & ~F.col("expired"), size)), zero).alias("retained_bytes"),
         F.coalesce(F.sum(F.when(F.col("expired"), size)), zero).alias("expired_bytes"),
     )
+
+
+def storage_audit(manifest: DataFrame, object_versions: DataFrame) -> DataFrame:
+    """Where the manifest and the stored objects disagree; no rows if they agree.
+
+    ``missing``: a recorded file whose key has no version at all; ``deleted``: one whose
+    current version is a delete marker; ``unrecorded``: a live object that no entry names.
+    """
+    last = _last_version(object_versions).select("object_key", "written_at", "delete_marker")
+    recorded = manifest.select("object_key", "href", F.lit(True).alias("recorded"))
+    both = recorded.join(last, "object_key", "full_outer")
+    issue = (
+        F.when(F.col("recorded").isNull(), F.when(~F.col("delete_marker"), "unrecorded"))
+        .when(F.col("written_at").isNull(), "missing")
+        .when(F.col("delete_marker"), "deleted")
+    )
+    found = both.select("object_key", "href", issue.alias("issue"), F.col("written_at").alias("last_written_at"))
+    return found.where(F.col("issue").isNotNull())

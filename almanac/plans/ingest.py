@@ -9,6 +9,7 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 
+from almanac.operators import daily_runs
 from almanac.operators.messages import SYNC_COMPLETE
 from almanac.plans.mirror import DEFAULT_RUN_AT, apply_reload, apply_sync
 from almanac.plans.snapshots import write_snapshots
@@ -101,3 +102,9 @@ def ingest_run(
         mode,
     )
     return spark.createDataFrame([status], STATUS_SCHEMA)
+
+
+def daily_run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every day what each stage of the daily ingest left, and where it stopped."""
+    names = ("dir_listings", "past_fetches", "file_fetches", "api_snapshots", "queue_messages")
+    return daily_runs.daily_run_audit(*[read_table(spark, tables_dir, name) for name in names])

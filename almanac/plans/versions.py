@@ -33,3 +33,8 @@ def mirror_state_as_of(spark: SparkSession, tables_dir: str, as_of: dt.datetime
 
 def storage_by_directory(spark: SparkSession, tables_dir: str, as_of: dt.datetime = RETENTION_AS_OF) -> DataFrame:
     return V.storage_by_directory(_v(spark, tables_dir), as_of)
+
+
+def mirror_storage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recorded files without a live object, and live objects that the manifest doesn't name."""
+    return V.storage_audit(read_table(spark, tables_dir, "mirror_manifest"), _v(spark, tables_dir))

@@ -2,11 +2,11 @@
 
 import pytest
 
-from almanac.plans import messages, mirror, reference_sql, reference_sql_names, reports, series, snapshots, streams, versions
+from almanac.plans import ingest, messages, mirror, reference_sql, reference_sql_names, reports, series, snapshots, streams, versions
 from duck import assert_same, tables_dir
 
 JOBS = {}
-for module in (series, reports, snapshots, mirror, messages, versions, streams):
+for module in (series, reports, snapshots, mirror, messages, versions, streams, ingest):
     for name in reference_sql_names():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
