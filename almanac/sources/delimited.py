@@ -8,10 +8,11 @@ parallel, one task per partition of files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.functions.text import clean_text, parse_decimal_double, parse_int, strip
+from almanac.sources.lines import read_lines
 
 DATA_COLUMNS = ["series_id", "year", "period", "value", "footnote_codes"]
 
@@ -25,21 +26,27 @@ def parse_data_files(files: DataFrame, key_col: str = "url", content_col: str =
     exploded = with_header.select(key_col, "header", F.posexplode("lines").alias("pos", "line")).where(
         (F.col("pos") > 0) & (strip("line") != F.lit(""))
     )
-    fields = F.split(F.col("line"), "\t")
-
-    def field(name: str):
-        idx = F.array_position(F.col("header"), F.lit(name)).cast("int")
-        return clean_text(F.when(idx > 0, F.try_element_at(fields, idx)))
-
-    return exploded.select(
-        F.col(key_col),
-        (F.col("pos") + 1).cast("long").alias("line_no"),
-        field("series_id").alias("series_id"),
-        parse_int(field("year")).alias("year"),
-        field("period").alias("period"),
-        parse_decimal_double(field("value")).alias("value"),
-        field("footnote_codes").alias("footnote_codes"),
-    )
+    return _typed_rows(exploded.withColumn("line_no", (F.col("pos") + 1).cast("long")), key_col)
+
+
+def _typed_rows(lines: DataFrame, key_col: str) -> DataFrame:
+    """Named and typed fields of ``lines`` (key, line_no, header as an array, line).
+
+    Fields are cut, cleaned and typed one step after the other, so that no step is repeated
+    for each use of its result.
+    """
+    cut = lines.withColumn("fields", F.split("line", "\t"))
+    named = cut.select(key_col, "line_no", *[F.get("fields", F.array_position("header", F.lit(c)).cast("int") - 1).alias(c) for c in DATA_COLUMNS])
+    clean = named.select(key_col, "line_no", *[clean_text(c).alias(c) for c in DATA_COLUMNS])
+    return clean.withColumns({"year": parse_int("year"), "value": parse_decimal_double("value")})
+
+
+def stored_data_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the data files stored below ``root`` (names with ``.data.``): object_key and
+    the columns of ``parse_data_files``. A large file is read by many tasks."""
+    lines = read_lines(spark, root, "*.data.*", lambda line: F.transform(F.split(line, "\t"), lambda h: strip(h)))
+    rows = lines.where((F.col("line_no") > 1) & (strip("line") != F.lit("")))
+    return _typed_rows(rows.withColumnRenamed("heading", "header"), "object_key")
 
 
 def is_code_list(text: "F.Column") -> "F.Column":
