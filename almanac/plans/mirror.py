@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from almanac.operators import listings as L
 from almanac.operators import mirror as M
+from almanac.operators import releases
 from almanac.operators import sync_history as H
 from almanac.session import job_folder
 from almanac.sinks.manifest import latest_manifest_path, manifest_paths, read_latest_manifest, write_manifest_version
@@ -58,6 +59,10 @@ def latest_fetch_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.latest_fetch_outcome(_t(spark, tables_dir, "file_fetches"))
 
 
+def file_release_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return releases.file_release_history(_t(spark, tables_dir, "past_fetches"), _t(spark, tables_dir, "file_fetches"))
+
+
 def new_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.new_files(_t(spark, tables_dir, "dir_listings"), _t(spark, tables_dir, "mirror_manifest"))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from almanac.operators import population as P
 from almanac.operators import reports as R
+from almanac.operators import series_patterns as SP
 from almanac.operators.series import series_rows
 from almanac.session import stable_folder
 from almanac.sinks.tables import write_table
@@ -60,6 +61,10 @@ def population_growth_by_year(spark: SparkSession, tables_dir: str) -> DataFrame
     return R.population_growth(P.latest_national_records(_snapshots(spark, tables_dir)))
 
 
+def series_population_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SP.series_population_correlation(_obs(spark, tables_dir), P.latest_national_records(_snapshots(spark, tables_dir)))
+
+
 def formatted_population_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.formatted_stats(population_range_stats(spark, tables_dir))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from almanac.operators import series as S
+from almanac.operators import series_patterns as SP
 from almanac.session import job_folder
 from almanac.sinks.tables import write_table
 from almanac.sources.tables import read_table
@@ -61,3 +62,11 @@ def period_label_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def footnote_code_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.footnote_code_summary(read_table(spark, tables_dir, "observations"))
+
+
+def series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SP.series_gaps(read_table(spark, tables_dir, "observations"))
+
+
+def seasonal_pattern(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SP.seasonal_pattern(read_table(spark, tables_dir, "observations"))

@@ -57,12 +57,20 @@ def normalized(rows, cols=None) -> list:
     return sorted(out, key=repr)
 
 
+def _same(a, b) -> bool:
+    """Equal, or doubles that rounding to six places left one step apart."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_same, a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=0, abs_tol=1.5e-6)
+    return a == b
+
+
 def assert_same(spark_df, folder: str, sql: str):
     cols, drows = duck_rows(folder, sql)
     assert [c for c in spark_df.columns] == cols, (spark_df.columns, cols)
     srows = normalized(spark_df.collect(), cols)
     drows = normalized(drows)
     assert len(srows) == len(drows), (len(srows), len(drows))
-    if srows != drows:
-        diff = [(a, b) for a, b in zip(srows, drows) if a != b][:5]
-        raise AssertionError(f"rows differ, first: {diff}")
+    diff = [(a, b) for a, b in zip(srows, drows) if a != b and not _same(a, b)][:5]
+    assert not diff, f"rows differ, first: {diff}"
