@@ -101,6 +101,17 @@ def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.T
         yield rest
 
 
+def _without_repeats(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """The rows of sorted ``batches`` but those with the same ``keys`` as the row before."""
+    last = None
+    for batch in batches:
+        if len(batch):
+            values = np.stack([batch[k].to_numpy() for k in keys])
+            new = np.append(last is None or (values[:, 0] != last).any(), (values[:, 1:] != values[:, :-1]).any(0))
+            last = values[:, -1]
+            yield batch if new.all() else batch.filter(pa.array(new))
+
+
 def _compare(sets: list[np.ndarray], parts: np.ndarray, similarity: float) -> np.ndarray:
     """Which pairs of shingle sets are similar; of two different parts, only pairs across."""
     n, sizes = len(sets), np.array([len(s) for s in sets])
@@ -132,8 +143,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, re
     to it, directly or through others), n_links (documents it is similar to, copies
     included) and n_shingles. A text with fewer words counts as one shingle; a null text or
     one without words is similar to none and has a class of its own. Rows that repeat a
-    doc_id are linked to each other if their texts are similar. An empty table gives an
-    empty result.
+    doc_id are linked to each other if their texts are similar, and each has its own n_links;
+    their links join one class. An empty table gives an empty result.
     """
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,18 +161,27 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, re
                 trees[filled] = _signatures(grams, first[:-1][filled])
                 lists = pa.FixedSizeListArray.from_arrays(pa.array(trees.ravel().view(np.int64)), TREES).cast(pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), lists], ["doc_id", "n_shingles", "shingle_key", "trees"]
+                    [part["doc_id"], part["text_id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), lists],
+                    ["doc_id", "text_id", "n_shingles", "shingle_key", "trees"],
                 )
 
+    # Tells apart the texts of rows that share a doc_id.
+    text_id = F.xxhash64("text").alias("text_id")
     outlines = staged(
-        docs.select("doc_id", "text").mapInArrow(outline, "doc_id bigint, n_shingles bigint, shingle_key binary, trees array<bigint>"),
+        docs.select("doc_id", text_id, "text").mapInArrow(outline, "doc_id bigint, text_id bigint, n_shingles bigint, shingle_key binary, trees array<bigint>"),
         "shingle-outlines",
     )
     # Texts with the same shingles are compared once, as the document with the smallest id.
     copies = staged(
         outlines.where("shingle_key is not null")
         .groupBy("shingle_key")
-        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.max("n_shingles").alias("size"), F.first("trees").alias("trees")),
+        .agg(
+            F.min("doc_id").alias("first_id"),
+            F.min_by("text_id", "doc_id").alias("text_id"),
+            F.count("*").alias("copies"),
+            F.max("n_shingles").alias("size"),
+            F.first("trees").alias("trees"),
+        ),
         "shingle-copies",
     )
 
@@ -189,11 +209,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, re
     placed = sized.join(blocks, "component").withColumn("part", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     placed = placed.select(
-        F.col("node").alias("doc_id"), "copies", "component", "part", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y")
+        F.col("node").alias("doc_id"), "text_id", "copies", "component", "part", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y")
     )
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches, ["component", "x", "y"]):
+        for group in _groups(_without_repeats(batches, [*keys, "doc_id", "text_id"]), keys):
             parts = group["part"].to_numpy()
             # Beside a block without documents, the other one has no pairs but its own, which count at x = y.
             if group["x"][0].as_py() < group["y"][0].as_py() and parts.min() == parts.max():
@@ -212,25 +232,25 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, re
                 label = nearest
             linked = similar.any(1)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(doc[linked]), pa.array(label[linked]), pa.array((similar @ copies_of)[linked])], ["doc_id", "label", "links"]
+                [pa.array(x[linked]) for x in (doc, group["text_id"].to_numpy(), label, similar @ copies_of)], ["doc_id", "text_id", "label", "links"]
             )
 
-    packed = docs.select("doc_id", compressed(F.col("text")).alias("packed"))
+    packed = docs.select("doc_id", text_id, compressed(F.col("text")).alias("packed"))
     keys = ["component", "x", "y"]
-    pairs = packed.join(placed, "doc_id").repartition(*keys).sortWithinPartitions(*keys)
-    links = staged(pairs.mapInArrow(verify, "doc_id bigint, label bigint, links bigint"), "verified-links")
+    pairs = packed.join(placed, ["doc_id", "text_id"]).repartition(*keys).sortWithinPartitions(*keys, "doc_id", "text_id")
+    links = staged(pairs.mapInArrow(verify, "doc_id bigint, text_id bigint, label bigint, links bigint"), "verified-links")
     classes = connected_components(links.select(F.col("doc_id").alias("a"), F.col("label").alias("b")))
     found = staged(
-        links.groupBy("doc_id").agg(F.sum("links").alias("links")).join(classes, F.col("doc_id") == F.col("node"), "left").select("node", "component", "links"),
+        links.groupBy("doc_id", "text_id").agg(F.sum("links").alias("links")).join(classes, F.col("doc_id") == F.col("node")).select("node", "text_id", "component", "links"),
         "near-duplicate-classes",
     )
     return (
-        outlines.drop("trees")
-        .join(copies.drop("trees", "size"), "shingle_key", "left")
-        .join(found, F.col("first_id") == F.col("node"), "left")
+        outlines.drop("trees", "text_id")
+        .join(copies.drop("trees", "size").withColumnRenamed("first_id", "node"), "shingle_key", "left")
+        .join(found, ["node", "text_id"], "left")
         .select(
             "doc_id",
-            F.coalesce("component", "first_id", "doc_id").alias("class_id"),
+            F.coalesce("component", "node", "doc_id").alias("class_id"),
             (F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).alias("n_links"),
             "n_shingles",
         )
@@ -239,7 +259,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, re
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` with all their columns, one of each class of near duplicates:
-    the one whose doc_id names the class. Rows without doc_id stay."""
+    the one whose doc_id names the class. Rows that repeat a doc_id stay or go together, and
+    rows without one stay."""
     classes = near_duplicates(docs.select("doc_id", "text"))
     dropped = classes.where("doc_id <> class_id").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)

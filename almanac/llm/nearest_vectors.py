@@ -50,13 +50,16 @@ def _search(ids, vectors, codes, own, query_ids, queries, turn, k) -> list[np.nd
     error = (CONFIDENCE * np.sqrt(np.maximum(0, 1 - own**2) / own**2 / max(1, dimension - 1))).astype(np.float32)
     estimate[query_ids[:, None] == ids[None, :]] = -np.inf
     surest = estimate - error
-    reach = np.partition(surest, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(queries), -np.inf)
+    # Rows that share an id are one neighbour, so their bounds can't stand for k different ones.
+    bounded = len(ids) > k and len(np.unique(ids)) == len(ids)
+    reach = np.partition(surest, -k, axis=1)[:, -k] if bounded else np.full(len(queries), -np.inf)
     out = []
     lengths = np.linalg.norm(vectors, axis=1)
     for i, query in enumerate(queries):
         near = np.flatnonzero((estimate[i] + error >= reach[i]) & (estimate[i] > -np.inf))
         cosine = vectors[near] @ query / (lengths[near] * np.linalg.norm(query))
-        best = np.lexsort((ids[near], -cosine))[:k]
+        order = np.lexsort((ids[near], -cosine))
+        best = order[np.sort(np.unique(ids[near][order], return_index=True)[1])[:k]]
         out.append((np.full(len(best), query_ids[i]), ids[near][best], cosine[best]))
     return [np.concatenate(x) for x in zip(*out, strict=True)]
 
@@ -67,7 +70,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFra
     Returns query_id, rank (from 1), vec_id and score, the cosine of the original vectors in
     double precision; ties go to the smaller vec_id. A query isn't its own neighbour. Null
     and zero vectors, those with a null or non-finite component, and those of another length
-    than most take no part. With fewer than ``k`` other rows, all of them are returned.
+    than most take no part. With fewer than ``k`` other rows, all of them are returned. Rows
+    that share a vec_id are one query or neighbour, with the best score of their vectors.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     sound = vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull()).where(finite & F.exists("embedding", lambda x: x != 0))
@@ -108,6 +112,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFra
 
     # Every block of queries meets every block of the index: two short tables of packed rows.
     found = index.crossJoin(queries).mapInArrow(search, "query_id bigint, vec_id bigint, score double")
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

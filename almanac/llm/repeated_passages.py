@@ -65,7 +65,8 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     document with a smaller doc_id. Returns doc_id, n_words, n_removed, removed (the longest
     runs of removed words, as from and to positions) and kept_sha256 (of the kept words
     joined by one space). Null and empty texts have no words; texts shorter than a window
-    stay whole; rows that repeat a doc_id don't count as each other's earlier document.
+    stay whole, as do rows without doc_id. Rows that repeat a doc_id give a row each and don't
+    count as each other's earlier document.
     Windows are judged on the input, so a word can go though its earlier twin goes as well.
     """
 
@@ -78,22 +79,27 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
                 own = [np.unique(x).view(np.int64) for x in np.split(anchors, np.cumsum(n)[:-1])]
                 digests = [_kept_digest(words, i) for i in range(len(part))]
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(np.diff(words.first)), pa.array(digests), pa.array(own, pa.list_(pa.int64()))],
-                    ["doc_id", "n_words", "words_sha256", "anchors"],
+                    [part["doc_id"], part["text_id"], pa.array(np.diff(words.first)), pa.array(digests), pa.array(own, pa.list_(pa.int64()))],
+                    ["doc_id", "text_id", "n_words", "words_sha256", "anchors"],
                 )
 
+    # Tells apart the texts of rows that share a doc_id.
+    text_id = F.xxhash64("text").alias("text_id")
+    row = ["doc_id", "text_id"]
     outlines = staged(
-        docs.select("doc_id", "text").mapInArrow(outline, "doc_id bigint, n_words bigint, words_sha256 string, anchors array<bigint>"),
+        docs.select("doc_id", text_id, "text").mapInArrow(outline, "doc_id bigint, text_id bigint, n_words bigint, words_sha256 string, anchors array<bigint>"),
         "passage-outlines",
     )
     # All copies of a text but the first repeat it whole, so only the first is compared.
     firsts = staged(
-        outlines.groupBy("words_sha256").agg(F.min("doc_id").alias("first_id"), F.min_by("anchors", "doc_id").alias("anchors")),
+        outlines.groupBy("words_sha256").agg(F.min("doc_id").alias("first_id"), F.min_by(F.struct("text_id", "anchors"), "doc_id").alias("first")).select(
+            "words_sha256", "first_id", "first.*"
+        ),
         "passage-firsts",
     )
-    anchors = firsts.select(F.col("first_id").alias("doc_id"), F.explode("anchors").alias("anchor"))
+    anchors = firsts.select(F.col("first_id").alias("doc_id"), "text_id", F.explode("anchors").alias("anchor"))
     shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("anchor")
-    suspects = anchors.join(staged(shared, "shared-anchors"), "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
+    suspects = anchors.join(staged(shared, "shared-anchors"), "anchor").groupBy(*row).agg(F.collect_list("anchor").alias("anchors"))
 
     def suspect_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,21 +115,21 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
                 text = np.searchsorted(first, at, "right") - 1
                 yield pa.RecordBatch.from_arrays(
                     [
-                        part["doc_id"].take(pa.array(text)),
+                        *[part[c].take(pa.array(text)) for c in row],
                         pa.array((at - first[text]).astype(np.int32)),
                         pa.array(high[at].view(np.int64)),
                         pa.array(low[at].view(np.int64)),
                     ],
-                    ["doc_id", "start", "high", "low"],
+                    [*row, "start", "high", "low"],
                 )
 
-    packed = docs.select("doc_id", compressed(F.col("text")).alias("packed"))
+    packed = docs.select("doc_id", text_id, compressed(F.col("text")).alias("packed"))
     windows = staged(
-        packed.join(suspects, "doc_id").mapInArrow(suspect_windows, "doc_id bigint, start int, high bigint, low bigint"), "passage-windows"
+        packed.join(suspects, row).mapInArrow(suspect_windows, "doc_id bigint, text_id bigint, start int, high bigint, low bigint"), "passage-windows"
     )
     counted = windows.groupBy("high", "low").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     repeated = staged(counted.where("first_id < last_id").drop("last_id"), "repeated-windows")
-    starts = windows.join(repeated, ["high", "low"]).where("doc_id > first_id").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+    starts = windows.join(repeated, ["high", "low"]).where("doc_id > first_id").groupBy(*row).agg(F.collect_list("start").alias("starts"))
 
     def removals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,19 +147,19 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
                     n_removed.append(int((~kept).sum()))
                     digests.append(_kept_digest(words, i, kept))
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(n_removed, pa.int64()), pa.array(removed, SPANS), pa.array(digests)],
-                    ["doc_id", "some_removed", "spans", "some_sha256"],
+                    [part["doc_id"], part["text_id"], pa.array(n_removed, pa.int64()), pa.array(removed, SPANS), pa.array(digests)],
+                    [*row, "some_removed", "spans", "some_sha256"],
                 )
 
-    changed = packed.join(starts, "doc_id").mapInArrow(
-        removals, "doc_id bigint, some_removed bigint, spans array<struct<from:bigint,to:bigint>>, some_sha256 string"
+    changed = packed.join(starts, row).mapInArrow(
+        removals, "doc_id bigint, text_id bigint, some_removed bigint, spans array<struct<from:bigint,to:bigint>>, some_sha256 string"
     )
     whole = (F.col("doc_id") > F.col("first_id")) & (F.col("n_words") >= window)
     all_words = F.array(F.struct(F.lit(0).cast("long").alias("from"), F.col("n_words").alias("to")))
     return (
-        outlines.drop("anchors")
+        outlines.drop("anchors", "text_id")
         .join(firsts.drop("anchors"), "words_sha256")
-        .join(staged(changed, "passage-removals"), "doc_id", "left")
+        .join(staged(changed, "passage-removals").dropDuplicates(row), row, "left")
         .select(
             "doc_id",
             "n_words",

@@ -76,3 +76,15 @@ def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 140)] + [(7, 7), (200, 201), (201, 200)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()}
     assert found == {**dict.fromkeys(range(31), 0), **dict.fromkeys(range(100, 140), 100), 200: 200, 201: 200}
+
+
+def test_repeated_rows_count_once_each(documents, monkeypatch):
+    from almanac.llm import near_duplicates as module
+
+    words = [f"w{i}" for i in range(100)]
+    near = " ".join([*words, "end"])
+    rows = [(1, " ".join(words)), (2, near), (2, near), (2, "quite another text of one row"), (None, "x"), (None, None)]
+    for size in (module.BLOCK_SHINGLES, 150):
+        monkeypatch.setattr(module, "BLOCK_SHINGLES", size)
+        found = sorted((r["doc_id"] or 0, r["class_id"] or 0, r["n_links"]) for r in near_duplicates(documents(rows)).collect())
+        assert found == [(0, 0, 0), (0, 0, 0), (1, 1, 2), (2, 1, 2), (2, 1, 2), (2, 2, 0)]

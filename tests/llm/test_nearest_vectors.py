@@ -31,3 +31,9 @@ def test_odd_vectors_take_no_part(spark):
     found = nearest_vectors(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 50 == 0).collect()
     assert [(r["query_id"], r["rank"], r["vec_id"]) for r in found] == [(0, 1, 1)]
     assert nearest_vectors(spark.createDataFrame([], SCHEMA), F.col("vec_id") % 50 == 0).collect() == []
+
+
+def test_rows_that_share_an_id_are_one_neighbour(spark):
+    rows = [(0, [1.0, 0.0])] * 2 + [(1, [1.0, 0.1])] * 7 + [(1, [0.0, 1.0]), (2, [1.0, 0.2]), (3, [1.0, 0.3]), (4, [-1.0, 0.0])]
+    found = nearest_vectors(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") == 0, k=3).collect()
+    assert sorted((r["rank"], r["vec_id"]) for r in found) == [(1, 1), (2, 2), (3, 3)]

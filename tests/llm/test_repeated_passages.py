@@ -55,3 +55,10 @@ def test_shorter_windows(documents):
 
 def test_empty_table(documents):
     assert repeated_passages(documents([])).collect() == []
+
+
+def test_repeated_rows_and_ids(documents):
+    own, other = "a b c d e f g h", "p q r s t u v w"
+    rows = [(1, own), (2, "x c d e f g y"), (2, "x c d e f g y"), (2, "z q r s t u z"), (2, other), (3, other), (None, own)]
+    found = sorted((r["doc_id"] or 0, r["n_words"], r["n_removed"]) for r in repeated_passages(documents(rows), 5).collect())
+    assert found == [(0, 8, 0), (1, 8, 0), (2, 7, 0), (2, 7, 5), (2, 7, 5), (2, 8, 0), (3, 8, 8)]
