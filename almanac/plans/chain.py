@@ -74,8 +74,9 @@ def store_reports(spark: SparkSession, folder: str, run_id: str, event: str) ->
         raise ValueError("not a completion event")
     reports = f"{folder}/reports/{run_id}"
     urls = read_latest_manifest(spark, f"{folder}/manifest").select("object_key", "url")
-    rows = stored_data_rows(spark, f"{folder}/files").where("series_id is not null and year is not null")
-    series = spark.read.parquet(write_table(rows.join(urls, "object_key").drop("object_key"), f"{reports}/series"))
+    rows = stored_data_rows(spark, f"{folder}/files").join(urls, "object_key").drop("object_key")
+    # Filtered once stored: before, Spark would cut and clean each line again for every test in the filter.
+    series = spark.read.parquet(write_table(rows, f"{reports}/series")).where("series_id is not null and year is not null")
     replies = read_documents(spark, f"{folder}/replies").join(spark.read.parquet(f"{folder}/reply_index"), "object_key")
     records = P.latest_national_records(replies.withColumn("arrived_at", F.col("fetched_at")))
     population = spark.read.parquet(write_table(records, f"{reports}/population"))

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from almanac.plans import chain
+from almanac.sinks.tables import write_table
 from almanac.sources.delimited import stored_data_rows
 from almanac.sources.lines import read_lines
 from almanac.sources.tables import SCHEMAS
@@ -127,6 +128,19 @@ def test_chain_from_pages_to_reports(spark, workdir):
     assert (Path(workdir) / "job/replies/api-data/population_data_2.json").read_text() == "{cut off"
 
 
+def test_stored_lines_are_cut_once(spark, workdir, monkeypatch):
+    plans = {}
+
+    def write(df, path, *args):
+        plans[path.rsplit("/", 1)[1]] = df._jdf.queryExecution().optimizedPlan().toString()
+        return write_table(df, path, *args)
+
+    tables(spark, f"{workdir}/tables")
+    monkeypatch.setattr(chain, "write_table", write)
+    assert chain.ingest_to_reports(spark, f"{workdir}/tables", f"{workdir}/job").count() == 2
+    assert plans["series"].count("AS fields") == 1 and "array_position" not in "".join(x for x in plans["series"].splitlines() if "Filter" in x)
+
+
 def test_no_event_after_a_failed_stage(spark, workdir, monkeypatch):
     tables(spark, f"{workdir}/tables")
     (Path(workdir) / "job").mkdir()
