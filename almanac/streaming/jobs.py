@@ -219,8 +219,9 @@ class ReportsOnArrival:
     one gets one stored report bundle over the current inputs, an invalid one a
     quarantine row. Deliveries are kept per (message_id, receive_count).
 
-    Writes per batch, in order: bundles (by run id = message id, replacing only
-    those runs), quarantine rows, then the message statuses. A replayed batch writes
+    Writes per batch, in order: bundles (one row per run id = message id), quarantine
+    rows, then the message statuses, each in a folder of the batch, so the number of files
+    doesn't follow that of the messages. A replayed batch writes
     the same rows in the same places; messages that earlier batches decided stay as
     they are.
     """
@@ -252,7 +253,7 @@ class ReportsOnArrival:
                 # join with a one-row side, so its output has one row per message.
                 bundle = self.bundle_source().withColumn("_k", F.lit(1))
                 per_message = processed.withColumn("_k", F.lit(1)).join(F.broadcast(bundle), "_k").drop("_k")
-                per_message.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(f"{self.root}/bundles")
+                per_message.write.mode("overwrite").parquet(f"{self.root}/bundles/batch={batch_id}")
             bad = fresh.where(F.col("status") == "quarantined").select(
                 "message_id", "body", F.lit("body is not a JSON object").alias("error")
             )

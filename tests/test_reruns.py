@@ -64,6 +64,13 @@ def test_replayed_batch_leaves_reports_unchanged(spark, workdir):
     assert state() == before
 
 
+def test_bundles_of_a_batch_share_their_files(spark, workdir):
+    reports = ReportsOnArrival(spark, workdir, lambda: spark.createDataFrame([(1.5,)], "mean double"))
+    reports(spark.range(40).selectExpr("string(id) message_id", "1 receive_count", "'{}' body"), 0)
+    assert spark.read.parquet(f"{workdir}/bundles").select("run_id").distinct().count() == 40
+    assert len(spark.read.parquet(f"{workdir}/bundles").inputFiles()) < 40
+
+
 def test_replay_restores_rows_lost_while_partitions_were_overwritten(spark, workdir, monkeypatch):
     table = f"{workdir}/table"
 
