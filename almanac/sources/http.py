@@ -82,27 +82,44 @@ def urllib_opener(url: str, headers: dict, timeout_s: float, max_bytes: int | No
         return 0, None, f"{type(exc).__name__}: {exc}"
 
 
-def fetch_one(url: str, settings: FetchSettings, opener: Opener) -> tuple[dt.datetime, int, bytes | None, str | None]:
-    """Fetch with retries; returns (fetched_at, status, content, error) of the last attempt."""
-    if not url.lower().startswith(("http://", "https://")):
-        return dt.datetime.now(dt.timezone.utc), 0, None, "refused: not an http(s) url"
+Outcome = tuple[dt.datetime, int, "bytes | None", "str | None"]
+
+
+def fetch_all(urls: list[str], settings: FetchSettings, opener: Opener, run: Callable = map) -> list[Outcome]:
+    """Fetch with retries; returns (fetched_at, status, content, error) of each url's last attempt.
+
+    ``run`` maps a function over urls, maybe several at once. Urls that failed for now wait
+    together and are then tried again, so the waits don't add up however many fail.
+    """
     headers = settings.headers()
-    attempt = 0
-    while True:
-        fetched_at = dt.datetime.now(dt.timezone.utc)
-        status, content, error = opener(url, headers, settings.timeout_s, settings.max_bytes)
-        transient = status == 0 or status in RETRY_STATUSES
-        if content is not None or not transient or attempt >= settings.retries:
-            return fetched_at, status, content, error
-        attempt += 1
-        time.sleep(settings.backoff_s * 2 ** (attempt - 1))
+
+    def attempt(url: str) -> Outcome:
+        return dt.datetime.now(dt.timezone.utc), *opener(url, headers, settings.timeout_s, settings.max_bytes)
+
+    refused = (dt.datetime.now(dt.timezone.utc), 0, None, "refused: not an http(s) url")
+    found = [refused] * len(urls)
+    due = [i for i, url in enumerate(urls) if url.lower().startswith(("http://", "https://"))]
+    for retry in range(settings.retries + 1):
+        if retry:
+            time.sleep(settings.backoff_s * 2 ** (retry - 1))
+        for i, outcome in zip(due, run(attempt, [urls[i] for i in due])):
+            found[i] = outcome
+        due = [i for i in due if found[i][2] is None and (found[i][1] == 0 or found[i][1] in RETRY_STATUSES)]
+        if not due:
+            break
+    return found
+
+
+def fetch_one(url: str, settings: FetchSettings, opener: Opener) -> Outcome:
+    """``fetch_all`` for a single url."""
+    return fetch_all([url], settings, opener)[0]
 
 
 def _fetcher(settings: FetchSettings, opener: Opener):
     def fetch_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with ThreadPoolExecutor(max_workers=settings.concurrency) as pool:
             for batch in batches:
-                rows = list(pool.map(lambda u: fetch_one(u, settings, opener), batch["url"]))
+                rows = fetch_all(batch["url"].tolist(), settings, opener, pool.map)
                 yield pd.DataFrame(
                     {
                         "url": batch["url"].to_numpy(),

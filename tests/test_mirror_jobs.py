@@ -13,7 +13,7 @@ from almanac._shipping import ship_with_tasks
 from almanac.operators import listings as L
 from almanac.operators import mirror as M
 from almanac.plans import ingest, mirror
-from almanac.sources.http import FetchSettings, download, fetch_one, with_fetch_ids
+from almanac.sources.http import FetchSettings, download, fetch_all, fetch_one, with_fetch_ids
 from almanac.sources.tables import read_table
 from duck import tables_dir
 
@@ -120,6 +120,14 @@ def test_fetch_one_retries_transient_failures():
     assert (status, content) == (0, None) and error.startswith("refused")
 
 
+def test_failed_urls_wait_together(monkeypatch):
+    waits = []
+    monkeypatch.setattr("almanac.sources.http.time.sleep", waits.append)
+    urls = [f"https://files.example.test/{i}" for i in range(30)]
+    found = fetch_all(urls, FetchSettings(retries=2, backoff_s=0.5), lambda *a: (0, None, "no route"))
+    assert waits == [0.5, 1.0] and [r[1:] for r in found] == [(0, None, "no route")] * 30
+
+
 def test_download_one_row_per_distinct_url(spark):
     base = "https://files.example.test/d/"
     answers = {base + "a": (200, b"alpha"), base + "b": (200, b""), base + "big": (200, b"x" * 100)}
