@@ -58,12 +58,13 @@ class SnapshotWriteError(RuntimeError):
     """At least one snapshot document could not be stored."""
 
 
-def _envelope_content(plan: DataFrame, source_url: str | None) -> "F.Column":
+def _envelopes(plan: DataFrame, key: str, source_url: str | None) -> DataFrame:
     from almanac.functions.time import iso_utc
-    from almanac.sinks.documents import envelope_text, payload_text
+    from almanac.sinks.documents import wrap_batches
 
-    source = F.coalesce(F.col("source"), F.lit(source_url))
-    return F.encode(envelope_text(payload_text("body"), source, iso_utc("fetched_at"), F.col("record_count")), "UTF-8")
+    source = F.coalesce(F.col("source"), F.lit(source_url).cast("string")).alias("source")
+    responses = plan.select(F.col(key).alias("object_key"), "body", source, iso_utc("fetched_at").alias("fetched_at"), "record_count")
+    return responses.mapInArrow(wrap_batches, "object_key string, content binary")
 
 
 def write_snapshots(spark: SparkSession, api_snapshots: DataFrame, root: str, work: str, source_url: str | None = None) -> dict:
@@ -76,10 +77,8 @@ def write_snapshots(spark: SparkSession, api_snapshots: DataFrame, root: str, wo
 
     plan_path = write_table(P.snapshot_write_plan(api_snapshots), f"{work}/plan")
     plan = spark.read.parquet(plan_path)
-    docs = plan.select("object_key", "latest_key", "is_latest", _envelope_content(plan, source_url).alias("content"))
-    write_table(write_objects(docs.select("object_key", "content"), root), f"{work}/timestamped")
-    latest = docs.where(F.col("is_latest")).select(F.col("latest_key").alias("object_key"), "content")
-    write_table(write_objects(latest, root), f"{work}/latest")
+    write_table(write_objects(_envelopes(plan, "object_key", source_url), root), f"{work}/timestamped")
+    write_table(write_objects(_envelopes(plan.where("is_latest"), "latest_key", source_url), root), f"{work}/latest")
     status = spark.read.parquet(f"{work}/timestamped").unionByName(spark.read.parquet(f"{work}/latest"))
     failures = status.where(~F.col("ok")).count()
     return {"plan": plan_path, "status": f"{work}", "failures": failures}

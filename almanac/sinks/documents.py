@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -19,6 +21,9 @@ from almanac._shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# Documents wrapped at once, so that a batch of large ones is never held several times over.
+WRAPPED_AT_ONCE = 50
+
 SPACE = re.compile(r"[ \t\r\n]*")
 
 
@@ -60,3 +65,13 @@ def envelope_text(payload: pd.Series, source: pd.Series, fetched_at: pd.Series,
 @F.pandas_udf(StringType())
 def payload_text(body: pd.Series) -> pd.Series:
     return pd.Series([payload_of(b) for b in body])
+
+
+def wrap_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Envelopes (object_key, content) of responses: object_key, body, source, fetched_at as
+    text and record_count. For use with ``mapInArrow``."""
+    for batch in batches:
+        for row in range(0, len(batch), WRAPPED_AT_ONCE):
+            part = batch.slice(row, WRAPPED_AT_ONCE)
+            texts = [envelope(payload_of(r["body"]), r["source"], r["fetched_at"], r["record_count"]).encode() for r in part.to_pylist()]
+            yield pa.RecordBatch.from_arrays([part["object_key"], pa.array(texts, pa.binary())], ["object_key", "content"])

@@ -1,10 +1,12 @@
 """Jobs whose tasks hold a bounded share of the data. All rows and documents are made up for the tests."""
 
+import json
 import tracemalloc
 from pathlib import Path
 
 import pyarrow as pa
 
+from almanac.sinks.documents import wrap_batches
 from almanac.sinks.objects import write_batch
 
 
@@ -17,3 +19,10 @@ def test_objects_are_written_without_copies(workdir):
     assert peak < 1 << 20
     assert status["bytes"].to_pylist() == [1 << 20] * 16 + [None, 0]
     assert (Path(workdir) / "a/3").read_bytes() == b"x" * (1 << 20)
+
+
+def test_large_batches_are_wrapped_in_parts():
+    rows = [{"object_key": f"k{i}", "body": '{"data": [1.50]}', "source": None, "fetched_at": "2024", "record_count": 1} for i in range(120)]
+    parts = list(wrap_batches(iter([pa.RecordBatch.from_pylist(rows)])))
+    assert len(parts) > 1 and [k for p in parts for k in p["object_key"].to_pylist()] == [r["object_key"] for r in rows]
+    assert json.loads(parts[0]["content"][0].as_py())["data"] == {"data": [1.5]}
