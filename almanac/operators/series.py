@@ -48,6 +48,15 @@ def typed_lines(observations: DataFrame) -> DataFrame:
     )
 
 
+def one_per_line(rows: DataFrame) -> DataFrame:
+    """Merge the copies of each line; ``rows`` have the line key.
+
+    Lines are dealt out by their key first. Otherwise each task would first merge all it reads,
+    and hold nearly every line of a split that may unpack to many times its stored size.
+    """
+    return rows.repartition(*LINE_KEY).distinct()
+
+
 def series_rows(observations: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The cleaned series table: one row per line with a series id and a year.
 
@@ -57,7 +66,7 @@ def series_rows(observations: DataFrame, columns: list[str] | None = None) -> Da
     rows = typed_lines(observations).where(F.col("series_id").isNotNull() & F.col("year").isNotNull())
     if columns is not None:
         rows = rows.select(*dict.fromkeys([*columns, *LINE_KEY]))
-    return rows.distinct()
+    return one_per_line(rows)
 
 
 def quarterly_rows(observations: DataFrame, periods: list[str] | None = None) -> DataFrame:
@@ -69,7 +78,7 @@ def quarterly_rows(observations: DataFrame, periods: list[str] | None = None) ->
         lines = lines.where(F.col("period").startswith("Q"))
     else:
         lines = lines.where(F.col("period").isin(list(periods)))
-    return lines.select("series_id", "year", "value", "file_name", "line_no").distinct()
+    return one_per_line(lines.select("series_id", "year", "value", "file_name", "line_no"))
 
 
 def line_rejects(observations: DataFrame) -> DataFrame:
@@ -86,21 +95,17 @@ def line_rejects(observations: DataFrame) -> DataFrame:
         .when(value.isNotNull() & ~value.rlike(DECIMAL_PATTERN), F.lit("bad_value"))
         .when(value.isNull(), F.lit("missing_value"))
     )
-    return (
-        observations.select("file_name", "line_no", reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-        .distinct()
-    )
+    return one_per_line(observations.select("file_name", "line_no", reason.alias("reason")).where(F.col("reason").isNotNull()))
 
 
 def deduplicated_lines(observations: DataFrame) -> DataFrame:
     """Raw lines, one per (file_name, line_no)."""
-    return observations.distinct()
+    return one_per_line(observations)
 
 
 def file_summary(observations: DataFrame) -> DataFrame:
     """Per data file: distinct lines, distinct series, year span, lines without a year."""
-    lines = typed_lines(observations).select("file_name", "line_no", "series_id", "year").distinct()
+    lines = one_per_line(typed_lines(observations).select("file_name", "line_no", "series_id", "year"))
     return lines.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("series_id").alias("series"),
@@ -127,11 +132,8 @@ def unknown_period_codes(observations: DataFrame, period_codes: DataFrame) -> Da
     The code list is a small reference table; the anti join broadcasts it after
     checking its size, and shuffles instead if it ever grows past the bound.
     """
-    periods = (
-        observations.select("file_name", "line_no", clean_text("period").alias("period"))
-        .where(F.col("period").isNotNull())
-        .distinct()
-    )
+    lines = observations.select("file_name", "line_no", clean_text("period").alias("period"))
+    periods = one_per_line(lines.where(F.col("period").isNotNull()))
     known = broadcast_if_small(period_codes.select("period").distinct())
     return (
         periods.join(known, "period", "left_anti")

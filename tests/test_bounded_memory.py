@@ -5,9 +5,12 @@ import tracemalloc
 from pathlib import Path
 
 import pyarrow as pa
+import pytest
 
+from almanac.operators import series
 from almanac.sinks.documents import wrap_batches
 from almanac.sinks.objects import write_batch
+from almanac.sources.tables import SCHEMAS
 
 
 def test_objects_are_written_without_copies(workdir):
@@ -26,3 +29,21 @@ def test_large_batches_are_wrapped_in_parts():
     parts = list(wrap_batches(iter([pa.RecordBatch.from_pylist(rows)])))
     assert len(parts) > 1 and [k for p in parts for k in p["object_key"].to_pylist()] == [r["object_key"] for r in rows]
     assert json.loads(parts[0]["content"][0].as_py())["data"] == {"data": [1.5]}
+
+
+def merges_before_shuffle(df) -> bool:
+    """Whether a task merges the lines it reads before they are dealt out by line."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    lowest = plan[plan.rindex("Exchange") :]
+    return "line_no" in lowest and "HashAggregate" in lowest
+
+
+@pytest.fixture()
+def lines(spark):
+    rows = [("S1", "2001", f"Q0{q}", "1.5", None, "f", q) for q in (1, 4)]
+    return spark.createDataFrame(rows * 2, SCHEMAS["observations"])
+
+
+def test_lines_are_dealt_out_before_copies_merge(lines):
+    table = series.series_rows(lines)
+    assert not merges_before_shuffle(table) and table.count() == 2
