@@ -11,6 +11,7 @@ from almanac.operators import series
 from almanac.sinks.documents import wrap_batches
 from almanac.sinks.objects import write_batch
 from almanac.sources.tables import SCHEMAS
+from almanac.streaming.jobs import SeriesTableUpsert
 
 
 def test_objects_are_written_without_copies(workdir):
@@ -47,3 +48,8 @@ def lines(spark):
 def test_lines_are_dealt_out_before_copies_merge(lines):
     table = series.series_rows(lines)
     assert not merges_before_shuffle(table) and table.count() == 2
+
+
+def test_upserted_lines_are_dealt_out_first(spark, lines, workdir):
+    rows, _ = SeriesTableUpsert(spark, f"{workdir}/table", f"{workdir}/staging").merge(lines, 0)
+    assert not merges_before_shuffle(rows.unpersist()) and spark.read.parquet(f"{workdir}/table").count() == 2
