@@ -50,6 +50,13 @@ def test_lines_are_dealt_out_before_copies_merge(lines):
     assert not merges_before_shuffle(table) and table.count() == 2
 
 
+def test_labelled_lines_are_dealt_out_first(spark, lines):
+    codes = spark.createDataFrame([("Q01", "Q1", "1st quarter")], SCHEMAS["period_codes"])
+    labels = series.period_labels(lines, codes.hint("merge"))
+    assert not merges_before_shuffle(series.series_rows(lines, ["period"]))
+    assert sorted((r["period"], r["period_name"]) for r in labels.collect()) == [("Q01", "1st quarter"), ("Q04", None)]
+
+
 def test_upserted_lines_are_dealt_out_first(spark, lines, workdir):
     rows, _ = SeriesTableUpsert(spark, f"{workdir}/table", f"{workdir}/staging").merge(lines, 0)
     assert not merges_before_shuffle(rows.unpersist()) and spark.read.parquet(f"{workdir}/table").count() == 2
