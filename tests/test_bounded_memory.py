@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 
-from almanac.operators import series
+from almanac.operators import series, series_patterns
 from almanac.sinks.documents import wrap_batches
 from almanac.sinks.objects import write_batch
 from almanac.sources.tables import SCHEMAS
@@ -50,6 +50,11 @@ def test_lines_are_dealt_out_before_copies_merge(lines):
     assert not merges_before_shuffle(table) and table.count() == 2
 
 
+def test_gaps_deal_lines_out_first(lines):
+    gaps = series_patterns.series_gaps(lines)
+    assert not merges_before_shuffle(gaps) and [r["missing"] for r in gaps.collect()] == [2]
+
+
 def test_labelled_lines_are_dealt_out_first(spark, lines):
     codes = spark.createDataFrame([("Q01", "Q1", "1st quarter")], SCHEMAS["period_codes"])
     labels = series.period_labels(lines, codes.hint("merge"))
