@@ -1,10 +1,14 @@
 """Phrases whose words stand together more often than their parts would suggest.
 
-Phrases are counted length by length. Each task counts a slice of text by sorting, and a
+Phrases are counted length by length. Each task counts slices of text by word number, and a
 phrase of n words is counted only where both phrases of n - 1 words in it may be frequent.
 That is looked up in a bit table of fixed size: it never misses a frequent phrase, and
 once it fills up, more phrases are counted than needed but none is lost.
 
+Most phrases are rare, so the counts of a slice outnumber the frequent phrases many times.
+They move packed, one row for each group of phrases with similar hashes, and each group is
+summed in one go.
+
 The counts then meet as sorted streams. In prefix order a phrase stands beside the phrase
 without its last word, in suffix order beside the one without its first; sort-merge joins
 walk both in step and carry the counts of all left and right parts, and of extensions.
@@ -35,21 +39,66 @@ LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 # Bits of the table of frequent phrases (8 MB).
 TABLE_BITS = 1 << 26
 
+# Groups in which counts are summed. One holds about 60 KB of counts for each GB of text.
+GROUPS = 1 << 10
+
+
+def _phrase_hashes(langs: np.ndarray, words: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """64-bit hash of the phrase of ``length`` words at each of ``at``."""
+    hashes = langs
+    for k in range(length):
+        hashes = mixed(hashes * np.uint64(BASE) + words[at + k])
+    return hashes
+
 
 def _places(langs: np.ndarray, words: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
     """Bit of the phrase of ``length`` words at each of ``at``."""
-    bits = langs
-    for k in range(length):
-        bits = mixed(bits * np.uint64(BASE) + words[at + k])
-    return bits % np.uint64(TABLE_BITS)
+    return _phrase_hashes(langs, words, at, length) % np.uint64(TABLE_BITS)
 
 
 def _language_codes(langs: pa.Array) -> np.ndarray:
     return np.array([zlib.crc32(x.encode()) for x in langs.to_pylist()], np.uint64)
 
 
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, int]:
+    """Equal keys as equal numbers from 0, and how many there are."""
+    encoded = pa.array(keys).dictionary_encode()
+    return encoded.indices.to_numpy(), len(encoded.dictionary)
+
+
+def _cells(data: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The bytes of ``data`` between neighbouring ``edges``, without copying them."""
+    buffers = [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).cast(pa.binary())
+
+
+PACKED = "part int, phrases binary, sizes binary, counts binary"
+
+
+def _packed(phrases: pa.Array, counts: np.ndarray, groups: np.ndarray) -> pa.RecordBatch:
+    """One row for each of ``groups``, which are in order, with its phrases and their counts."""
+    edges = np.append(np.flatnonzero(np.diff(groups, prepend=-1)), len(groups))
+    data, heads = text_bytes(phrases)
+    numbers = [_cells(x.astype(np.uint32).view(np.uint8), edges * 4) for x in (np.diff(heads), counts)]
+    return pa.RecordBatch.from_arrays([pa.array(groups[edges[:-1]].astype(np.int32)), _cells(data, heads[edges]), *numbers], ["part", "phrases", "sizes", "counts"])
+
+
+def _summed(packed: pa.Table, least: int) -> pa.Table:
+    """The phrases of a group that stand ``least`` times in all, and the totals of languages."""
+    data, sizes, counts = (b"".join(packed[name].to_pylist()) for name in ("phrases", "sizes", "counts"))
+    heads = np.concatenate([[0], np.cumsum(np.frombuffer(sizes, np.uint32), dtype=np.int64)])
+    encoded = pa.LargeStringArray.from_buffers(len(heads) - 1, pa.py_buffer(heads), pa.py_buffer(data)).dictionary_encode()
+    # Sums of whole numbers below 2 ** 53 are exact.
+    n = np.bincount(encoded.indices.to_numpy(), np.frombuffer(counts, np.uint32)).astype(np.int64)
+    total = pc.starts_with(encoded.dictionary, "\n").to_numpy(zero_copy_only=False)
+    kept = np.flatnonzero((n >= least) | total)
+    named = pc.split_pattern(encoded.dictionary.take(pa.array(kept)), "\n", max_splits=1).flatten().cast(pa.string())
+    return pa.table({"lang": named[1::2], "phrase": named[::2], "n": n[kept]})
+
+
 def _counted(langs: pa.Array, texts: pa.Array, length: int, frequent: np.ndarray | None) -> pa.RecordBatch:
-    """Phrases of ``length`` words in the texts, and for single words each language's total."""
+    """Packed counts of the phrases of ``length`` words in the texts, and for single words each
+    language's total. A phrase is followed by a line end, which none contains, and its language."""
     data, heads = text_bytes(texts)
     lower = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(heads), pa.py_buffer(LOWER[data]))
     words = split_words(lower, (*PIECE_ENDS, *SPACES))
@@ -60,37 +109,41 @@ def _counted(langs: pa.Array, texts: pa.Array, length: int, frequent: np.ndarray
     piece = np.searchsorted(np.flatnonzero(table[words.data]), words.starts)
     inside = np.zeros(len(words.data) + 1, np.int8)
     inside[words.starts] = 1
-    np.subtract.at(inside, words.ends, 1)
+    inside[words.ends] -= 1  # no two words end at the same place
     letters = words.data[np.cumsum(inside[:-1], dtype=np.int8).astype(bool)]
     offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
     column = pa.LargeStringArray.from_buffers(len(sizes), pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(letters)))
     column = column.dictionary_encode()
     ids, spelled = column.indices.to_numpy(), column.dictionary
-    encoded = langs.dictionary_encode()
-    lang = encoded.indices.to_numpy()[of_text]
+    encoded = langs.cast(pa.large_string()).dictionary_encode()
+    lang, codes = encoded.indices.to_numpy()[of_text], _language_codes(encoded.dictionary)
 
     at = np.arange(max(0, len(ids) - length + 1))
     last = at + length - 1
     at = at[(of_text[at] == of_text[last]) & (piece[at] == piece[last])]
     if frequent is not None:
-        codes = _language_codes(encoded.dictionary)
         for shift in (0, 1):
             bits = _places(codes[lang[at]], words.hashes, at + shift, length - 1)
             at = at[(frequent[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1 == 1]
     key, top = lang[at].astype(np.int64), len(encoded.dictionary)
     for k in range(length):
         if top * max(1, len(spelled)) >= 1 << 62:
-            distinct, key = np.unique(key, return_inverse=True)
-            top = len(distinct)
+            key, top = _numbered(key)
+            key = key.astype(np.int64)
         key, top = key * len(spelled) + ids[at + k], top * len(spelled)
-    _, one, n = np.unique(key, return_index=True, return_counts=True)
-    one = at[one]
-    phrase = reduce(lambda a, b: pc.binary_join_element_wise(a, b, pa.scalar(" ", pa.large_string())), [spelled.take(pa.array(ids[one + k])) for k in range(length)])
-    phrase, of = phrase.cast(pa.string()), lang[one]
+    number, distinct = _numbered(key)
+    one, n = np.zeros(distinct, np.int64), np.bincount(number, minlength=distinct)
+    one[number] = at
+    group = (_phrase_hashes(codes[lang[one]], words.hashes, one, length) >> np.uint64(32)).astype(np.int64) % GROUPS
+    order = np.argsort(group.astype(np.uint16), kind="stable")
+    one, n, group = one[order], n[order], group[order]
+    phrases = pc.binary_join_element_wise(*[spelled.take(pa.array(ids[one + k])) for k in range(length)], pa.scalar(" ", pa.large_string()))
+    phrases = pc.binary_join_element_wise(phrases, encoded.dictionary.take(pa.array(lang[one])), pa.scalar("\n", pa.large_string()))
     if length == 1:
-        total = np.bincount(lang, minlength=len(encoded.dictionary))
-        phrase, of, n = pa.concat_arrays([phrase, pa.array([""] * len(total))]), np.append(of, np.arange(len(total))), np.append(n, total)
-    return pa.RecordBatch.from_arrays([encoded.dictionary.take(pa.array(of)), phrase, pa.array(n.astype(np.int64))], ["lang", "phrase", "n"])
+        totals = pc.binary_join_element_wise(pa.scalar("", pa.large_string()), encoded.dictionary, pa.scalar("\n", pa.large_string()))
+        phrases, group = pa.concat_arrays([phrases, totals]), np.append(group, np.full(len(totals), GROUPS))
+        n = np.append(n, np.bincount(lang, minlength=len(totals)))
+    return _packed(phrases, n, group)
 
 
 def count_phrases(docs: DataFrame, length: int, least: int, frequent: np.ndarray | None = None) -> DataFrame:
@@ -105,8 +158,11 @@ def count_phrases(docs: DataFrame, length: int, least: int, frequent: np.ndarray
             for part in slices(batch, "text", 1 << 20):
                 yield _counted(part["lang"], part["text"], length, frequent)
 
-    counted = docs.select(F.coalesce("lang", F.lit(UNDETERMINED)).alias("lang"), "text").mapInArrow(count, "lang string, phrase string, n bigint")
-    return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == ""))
+    def total(packed: pa.Table) -> pa.Table:
+        return _summed(packed, least)
+
+    counted = docs.select(F.coalesce("lang", F.lit(UNDETERMINED)).alias("lang"), "text").mapInArrow(count, PACKED)
+    return counted.groupBy("part").applyInArrow(total, "lang string, phrase string, n bigint")
 
 
 def phrase_table(phrases: DataFrame, length: int) -> np.ndarray:
@@ -166,6 +222,14 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, covered: fl
 
 
 def top_collocations(found: DataFrame, first: int) -> DataFrame:
-    """The ``first`` phrases of each language by score, then places, then spelling, with their rank."""
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= first)
+    """The ``first`` phrases of each language by score, then places, then spelling, with their rank.
+
+    The best of each language are among the best of its parts, so no task orders all phrases
+    of a common language.
+    """
+
+    def best(rows: DataFrame, *parts: Column) -> DataFrame:
+        order = Window.partitionBy("lang", *parts).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= first)
+
+    return best(best(found, F.pmod(F.xxhash64("phrase"), F.lit(64))))

@@ -3,6 +3,8 @@
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from almanac.llm import collocations as module
@@ -61,3 +63,30 @@ def test_slices_of_a_batch_with_long_texts(spark, documents):
     rows = [(i, "Ab cD. " * n, "en") for i, n in enumerate([3, 700_000, 1, 700_000, 5, 2])]
     found = module.collocations(documents([(*r, None) for r in rows]).coalesce(1)).collect()
     assert [(r["phrase"], r["a"]) for r in found] == [("ab cd", 1_400_011)]
+
+
+def test_counts_of_a_slice_move_in_few_rows():
+    """However many different phrases a slice has, one row holds a whole group of them."""
+    texts = [" ".join(f"w{i * k % 9973}" for i in range(9000)) + ". End, end" for k in (1, 2, 2, 3)]
+    langs = ["en", "en", "de", "en"]
+    for length in (1, 2, 3):
+        packed = [module._counted(pa.array(langs[a:b]), pa.array(texts[a:b]), length, None) for a, b in ((0, 2), (2, 4))]
+        assert all(len(p) <= module.GROUPS + 1 for p in packed)
+        table, found, wanted = pa.Table.from_batches(packed), {}, Counter()
+        for part in set(table["part"].to_pylist()):
+            group = table.filter(pc.equal(table["part"], part))
+            found |= {(r["lang"], r["phrase"]): r["n"] for r in module._summed(group, 2).to_pylist()}
+        for text, lang in zip(texts, langs, strict=True):
+            for piece in re.split("[.,]", text.lower()):
+                words = piece.split()
+                wanted.update((lang, " ".join(words[i : i + length])) for i in range(len(words) - length + 1))
+                wanted[lang, ""] += len(words) if length == 1 else 0
+        assert found == {k: n for k, n in wanted.items() if n >= 2}
+
+
+def test_no_task_orders_all_phrases_of_a_language(spark):
+    rows = [("en", f"a b{i}", 10 + i % 7, i % 50) for i in range(1000)]
+    best = module.top_collocations(spark.createDataFrame(rows, "lang string, phrase string, a long, score long"), 30)
+    found = [(r["score"], r["a"], r["phrase"]) for r in best.orderBy("rank").collect()]
+    assert found == [(s, a, p) for _, p, a, s in sorted(rows, key=lambda r: (-r[3], -r[2], r[1]))[:30]]
+    assert best._jdf.queryExecution().optimizedPlan().toString().count("Window [row_number()") == 2
