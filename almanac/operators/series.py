@@ -23,6 +23,9 @@ from almanac.operators.joins import broadcast_if_small
 SERIES_COLUMNS = ["series_id", "year", "period", "value", "footnote_codes", "file_name", "line_no"]
 LINE_KEY = ["file_name", "line_no"]
 
+# Lines that one task merges; they take some 100 MB.
+LINES_PER_TASK = 500_000
+
 
 def typed_lines(observations: DataFrame) -> DataFrame:
     """Trim every text field (empty becomes null) and type year and value.
@@ -48,13 +51,27 @@ def typed_lines(observations: DataFrame) -> DataFrame:
     )
 
 
-def one_per_line(rows: DataFrame) -> DataFrame:
-    """Merge the copies of each line; ``rows`` have the line key.
+def dealt_out(rows: DataFrame, lines: int, *keys: str) -> DataFrame:
+    """Deal ``rows``, made from that many ``lines``, out by ``keys``: about LINES_PER_TASK to a task.
+
+    Lines that resemble each other shrink to a few bytes in a shuffle, so the sizes by which
+    adaptive execution joins partitions say little about the memory they need. Tables that fill
+    no more than one task for each core are left to it.
+    """
+    tasks = -(-lines // LINES_PER_TASK)
+    if tasks <= rows.sparkSession.sparkContext.defaultParallelism:
+        return rows.repartition(*keys)
+    return rows.repartition(tasks, *keys)
+
+
+def one_per_line(rows: DataFrame, observations: DataFrame) -> DataFrame:
+    """Merge the copies of each line; ``rows`` come from ``observations`` and have the line key.
 
     Lines are dealt out by their key first. Otherwise each task would first merge all it reads,
-    and hold nearly every line of a split that may unpack to many times its stored size.
+    and hold nearly every line of a split that may unpack to many times its stored size. Counting
+    a stored table reads no more than the row counts in its files.
     """
-    return rows.repartition(*LINE_KEY).distinct()
+    return dealt_out(rows, observations.count(), *LINE_KEY).distinct()
 
 
 def series_rows(observations: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -66,7 +83,7 @@ def series_rows(observations: DataFrame, columns: list[str] | None = None) -> Da
     rows = typed_lines(observations).where(F.col("series_id").isNotNull() & F.col("year").isNotNull())
     if columns is not None:
         rows = rows.select(*dict.fromkeys([*columns, *LINE_KEY]))
-    return one_per_line(rows)
+    return one_per_line(rows, observations)
 
 
 def quarterly_rows(observations: DataFrame, periods: list[str] | None = None) -> DataFrame:
@@ -78,7 +95,7 @@ def quarterly_rows(observations: DataFrame, periods: list[str] | None = None) ->
         lines = lines.where(F.col("period").startswith("Q"))
     else:
         lines = lines.where(F.col("period").isin(list(periods)))
-    return one_per_line(lines.select("series_id", "year", "value", "file_name", "line_no"))
+    return one_per_line(lines.select("series_id", "year", "value", "file_name", "line_no"), observations)
 
 
 def line_rejects(observations: DataFrame) -> DataFrame:
@@ -95,17 +112,17 @@ def line_rejects(observations: DataFrame) -> DataFrame:
         .when(value.isNotNull() & ~value.rlike(DECIMAL_PATTERN), F.lit("bad_value"))
         .when(value.isNull(), F.lit("missing_value"))
     )
-    return one_per_line(observations.select("file_name", "line_no", reason.alias("reason")).where(F.col("reason").isNotNull()))
+    return one_per_line(observations.select("file_name", "line_no", reason.alias("reason")).where(F.col("reason").isNotNull()), observations)
 
 
 def deduplicated_lines(observations: DataFrame) -> DataFrame:
     """Raw lines, one per (file_name, line_no)."""
-    return one_per_line(observations)
+    return one_per_line(observations, observations)
 
 
 def file_summary(observations: DataFrame) -> DataFrame:
     """Per data file: distinct lines, distinct series, year span, lines without a year."""
-    lines = one_per_line(typed_lines(observations).select("file_name", "line_no", "series_id", "year"))
+    lines = one_per_line(typed_lines(observations).select("file_name", "line_no", "series_id", "year"), observations)
     return lines.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("series_id").alias("series"),
@@ -133,7 +150,7 @@ def unknown_period_codes(observations: DataFrame, period_codes: DataFrame) -> Da
     checking its size, and shuffles instead if it ever grows past the bound.
     """
     lines = observations.select("file_name", "line_no", clean_text("period").alias("period"))
-    periods = one_per_line(lines.where(F.col("period").isNotNull()))
+    periods = one_per_line(lines.where(F.col("period").isNotNull()), observations)
     known = broadcast_if_small(period_codes.select("period").distinct())
     return (
         periods.join(known, "period", "left_anti")

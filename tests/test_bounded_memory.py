@@ -65,3 +65,16 @@ def test_labelled_lines_are_dealt_out_first(spark, lines):
 def test_upserted_lines_are_dealt_out_first(spark, lines, workdir):
     rows, _ = SeriesTableUpsert(spark, f"{workdir}/table", f"{workdir}/staging").merge(lines, 0)
     assert not merges_before_shuffle(rows.unpersist()) and spark.read.parquet(f"{workdir}/table").count() == 2
+
+
+@pytest.fixture()
+def many_lines(spark, monkeypatch):
+    """60 lines, each delivered twice, where a task is to merge 4."""
+    monkeypatch.setattr(series, "LINES_PER_TASK", 4)
+    rows = [("S1", str(2000 + i), "Q01", "1.5", None, "f", i) for i in range(60)]
+    return spark.createDataFrame(rows * 2, SCHEMAS["observations"])
+
+
+def test_upserts_use_more_tasks_for_more_lines(spark, many_lines, workdir):
+    rows, _ = SeriesTableUpsert(spark, f"{workdir}/table", f"{workdir}/staging").merge(many_lines, 0)
+    assert rows.unpersist().rdd.getNumPartitions() == 30 and spark.read.parquet(f"{workdir}/table").count() == 60
