@@ -78,3 +78,9 @@ def many_lines(spark, monkeypatch):
 def test_upserts_use_more_tasks_for_more_lines(spark, many_lines, workdir):
     rows, _ = SeriesTableUpsert(spark, f"{workdir}/table", f"{workdir}/staging").merge(many_lines, 0)
     assert rows.unpersist().rdd.getNumPartitions() == 30 and spark.read.parquet(f"{workdir}/table").count() == 60
+
+
+def test_labels_use_more_tasks_for_more_lines(spark, many_lines):
+    codes = spark.createDataFrame([("Q01", "Q1", "1st quarter")], SCHEMAS["period_codes"])
+    labels = series.period_labels(many_lines, codes)
+    assert labels.rdd.getNumPartitions() == 30 and labels.where("period_name = '1st quarter'").count() == 60
