@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from almanac.operators.reports import QUARTERS, yearly_sums
-from almanac.operators.series import series_rows
+from almanac.operators.series import dealt_out, series_rows
 
 # Periods in a year of each cycle; other codes, such as annual averages, belong to none.
 CYCLES = {"Q": 4, "M": 12, "S": 2, "A": 1}
@@ -25,7 +25,8 @@ def series_gaps(observations: DataFrame) -> DataFrame:
     rows = series_rows(observations, ["series_id", "year", "period", "value"]).where(F.col("value").isNotNull() & F.col("period").isin(codes))
     cycle = F.left("period", F.lit(1))
     at = F.col("year").cast("long") * length[cycle] + F.substring("period", 2, 2).cast("int") - 1
-    filled = rows.select("series_id", cycle.alias("cycle"), at.alias("at")).distinct()
+    # Dealt out by series and cycle, periods stay where they are for the window.
+    filled = dealt_out(rows.select("series_id", cycle.alias("cycle"), at.alias("at")), observations.count(), "series_id", "cycle").distinct()
     before = F.lag("at").over(Window.partitionBy("series_id", "cycle").orderBy("at"))
     gaps = filled.withColumn("before", before).where("at - before > 1").withColumn("n", length[F.col("cycle")])
 

@@ -84,3 +84,9 @@ def test_labels_use_more_tasks_for_more_lines(spark, many_lines):
     codes = spark.createDataFrame([("Q01", "Q1", "1st quarter")], SCHEMAS["period_codes"])
     labels = series.period_labels(many_lines, codes)
     assert labels.rdd.getNumPartitions() == 30 and labels.where("period_name = '1st quarter'").count() == 60
+
+
+def test_gaps_use_more_tasks_for_more_lines(many_lines):
+    gaps = series_patterns.series_gaps(many_lines)
+    assert gaps.rdd.getNumPartitions() == 30
+    assert [(r["first_year"], r["missing"]) for r in gaps.where("first_year = 2000 and first_period = 'Q02'").collect()] == [(2000, 3)]
