@@ -57,8 +57,12 @@ def dealt_out(rows: DataFrame, lines: int, *keys: str) -> DataFrame:
     Lines that resemble each other shrink to a few bytes in a shuffle, so the sizes by which
     adaptive execution joins partitions say little about the memory they need. Tables that fill
     no more than one task for each core are left to it.
+
+    Up to ``spark.shuffle.sort.bypassMergeThreshold`` partitions, a task writes each line as it
+    reads it. With more it holds the lines of its whole split first, so there are never more.
     """
-    tasks = -(-lines // LINES_PER_TASK)
+    at_once = int(rows.sparkSession.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    tasks = min(-(-lines // LINES_PER_TASK), at_once)
     if tasks <= rows.sparkSession.sparkContext.defaultParallelism:
         return rows.repartition(*keys)
     return rows.repartition(tasks, *keys)

@@ -90,3 +90,8 @@ def test_gaps_use_more_tasks_for_more_lines(many_lines):
     gaps = series_patterns.series_gaps(many_lines)
     assert gaps.rdd.getNumPartitions() == 30
     assert [(r["first_year"], r["missing"]) for r in gaps.where("first_year = 2000 and first_period = 'Q02'").collect()] == [(2000, 3)]
+
+
+def test_lines_are_written_as_they_are_read(lines):
+    # Beyond 200 partitions a task would hold all lines of its split before it writes them.
+    assert series.dealt_out(lines, 400_000_000, "line_no").rdd.getNumPartitions() == 200
