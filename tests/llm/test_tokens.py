@@ -3,6 +3,7 @@
 import hashlib
 import random
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from almanac.llm import queries
 from almanac.llm.byte_bpe import decode_ids, encode_texts, text_chunks
 from almanac.llm.token_files import read_token_files, write_token_files
 from almanac.llm.words import split_words
+from almanac.session import checkpoint_root
 
 ODD_TEXTS = [
     None, "", " ", "  \n\t x  y ", "it's we'll DON'T", "<|endoftext|>", "a<|endoftext|>b <|startoftext|>c", "é ü ß 漢字かな交じり文 emoji 👩‍👩‍👧", "x" * 30000,
@@ -52,6 +54,20 @@ def test_byte_tokens_equal_the_library_ids(documents):
         assert found[row["text_key"]]["decoded"] == known.decode(ids, skip_special_tokens=False)
 
 
+def test_ids_of_texts_are_not_stored_on_the_way(documents, spark):
+    # Made-up texts of random words; every other one ends in a passage that all of those share.
+    rng = random.Random(5)
+    words = lambda n: " ".join(f"w{rng.randrange(99999)}" for _ in range(n))
+    passage = words(500)
+    rows = [(i, words(2000) + i % 2 * f" {passage}") for i in range(100)]
+    stored = lambda: sum(p.stat().st_size for p in Path(checkpoint_root(spark).removeprefix("file:")).rglob("*.parquet"))
+    before = stored()
+    _, texts = encode_texts(documents(rows), queries.vocabulary("byte_bpe_50k.tiktoken"))
+    found, known = {r["doc_id"]: r["ids"] for r in texts.collect()}, tokenizer("byte_bpe_50k.json")
+    assert found == {doc_id: known.encode(text, add_special_tokens=False).ids for doc_id, text in rows}
+    assert stored() - before < 0.2 * sum(len(text) for _, text in rows)
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_queries_digest_the_library_ids(spark, data_dir, scale):
     folder = f"{data_dir}/{scale}"
